@@ -161,12 +161,15 @@ def global_rank(
     order: Sequence[Column],
     partition: Sequence[str] = (),
     name: str = "rank",
+    broadcast_offsets: bool = True,
 ) -> DataFrame:
     """Add a 0-based rank of each row within ``partition``, ordered by ``(bucket, *order)``.
 
     Bucket sizes are counted per partition key; their offsets form a table of
     (partition keys x buckets) rows that is broadcast back. Rows are then
     numbered inside each bucket, so no single task sorts a whole partition.
+    With ``broadcast_offsets=False`` the offsets are joined back by a shuffle
+    join instead, for bucketings whose number of buckets grows with the data.
     """
     part_cols = [F.col(p) for p in partition]
     with_b = df.withColumn("_bucket", bucket)
@@ -177,7 +180,7 @@ def global_rank(
         "_bucket",
         (F.sum("_n").over(w_off.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")).alias("_offset"),
     )
-    joined = with_b.join(F.broadcast(offsets), [*partition, "_bucket"])
+    joined = with_b.join(F.broadcast(offsets) if broadcast_offsets else offsets, [*partition, "_bucket"])
     w_in = Window.partitionBy(*part_cols, F.col("_bucket")).orderBy(*order)
     return joined.withColumn(name, (F.col("_offset") + F.row_number().over(w_in) - 1).cast("bigint")).drop(
         "_bucket", "_offset"
