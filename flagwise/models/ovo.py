@@ -73,7 +73,13 @@ class OneVsOneModel:
 
     # --------------------------------------------------------------- loading
     @classmethod
-    def from_pair_rows(cls, pairs: DataFrame, model_id: str | None = None) -> "OneVsOneModel":
+    def from_pair_rows(
+        cls,
+        pairs: DataFrame,
+        model_id: str | None = None,
+        feature_names: Sequence[str] | None = None,
+        label_names: Sequence[str] | None = None,
+    ) -> "OneVsOneModel":
         """Build a model from a DataFrame of pair rows (as in a saved-model table).
 
         Identical copies of a pair row are collapsed. The row count is checked
@@ -92,8 +98,8 @@ class OneVsOneModel:
             raise ValueError(f"model {model_id!r} holds more than {MAX_PAIRS} pairs")
         rows.sort(key=lambda r: (r["class_a"], r["class_b"]))
         first = rows[0].asDict()
-        feature_names = list(first.get("feature_names") or [])
-        label_names = list(first.get("label_names") or [])
+        feature_names = list(feature_names if feature_names is not None else first.get("feature_names") or [])
+        label_names = list(label_names if label_names is not None else first.get("label_names") or [])
         has_prob = "prob_a" in keep and all(
             r["prob_a"] is not None and r["prob_b"] is not None for r in rows
         )
@@ -257,7 +263,6 @@ class OneVsOneModel:
         meta = json.loads(meta_rows[0]["value"])
         if meta.get("format") != FORMAT_NAME or int(meta.get("format_version", -1)) > FORMAT_VERSION:
             raise ValueError(f"unsupported model format at {path}: {meta.get('format')} v{meta.get('format_version')}")
-        model = cls.from_pair_rows(pairs, meta.get("model_id"))
-        model.feature_names = list(meta["feature_names"])
-        model.label_names = list(meta["label_names"])
+        model = cls.from_pair_rows(pairs, meta.get("model_id"), meta["feature_names"], meta["label_names"])
+        model.extra = {k: v for k, v in meta.items() if k not in ("format", "format_version", "model_id", "feature_names", "label_names", "classes", "pairs")}
         return model
