@@ -109,12 +109,10 @@ def compare_models(spark: SparkSession, data_dir: str, threshold: float = 0.75)
         .collect()
     ]
     valid = valid_indicator_rows(spark, data_dir)
-    cols = [F.col("row_id"), F.col("true_class")]
     preds = []
     for mid in sorted(ids):
         model = OneVsOneModel.from_table(models_tbl, mid)
         preds.append(model.predict(valid, keep=["true_class"]).select(F.lit(mid).alias("model_id"), "true_class", "predicted_class"))
-    del cols
     scored = preds[0]
     for p in preds[1:]:
         scored = scored.unionByName(p)
@@ -214,3 +212,24 @@ def evaluate_svm_job(spark: SparkSession, data_dir: str, model_id: str = DEFAULT
     write_text_file(spark, os.path.join(out_dir, "evaluation.json"), json.dumps(report))
     log.info("evaluated %s on %d test rows: accuracy %s", model_id, sizes["n_test"], acc["accuracy"])
     return result
+
+
+def save_load_model(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Write a saved model to a versioned folder, read it back and predict with the copy.
+
+    Fails when the reloaded model differs from the stored one in names or weights.
+    """
+    stored = saved_model(spark, data_dir, model_id)
+    path = os.path.join(new_work_dir(spark, "model-copy"), "model")
+    stored.save(spark, path)
+    loaded = OneVsOneModel.load(spark, path)
+    if loaded.feature_names != stored.feature_names or loaded.label_names != stored.label_names:
+        raise ValueError("reloaded model names differ from the stored model")
+    if not (
+        (loaded.class_a == stored.class_a).all()
+        and (loaded.class_b == stored.class_b).all()
+        and (loaded.weights == stored.weights).all()
+        and (loaded.intercept == stored.intercept).all()
+    ):
+        raise ValueError("reloaded model weights differ from the stored model")
+    return loaded.predict(scorable_indicator_rows(spark, data_dir), keep=["row_id"]).select("row_id", "predicted_class")
