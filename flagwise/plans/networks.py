@@ -151,3 +151,43 @@ def epoch_batches(spark: SparkSession, data_dir: str, batch_size: int = 32, epoc
     train = df.where(F.col("split") == "train")
     test = df.where(F.col("split") == "test")
     return schedule_batches(train, test, "sample_id", ["shard", "position"], batch_size, epochs, seed)
+
+
+def _usable_housing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_housing(housing_rows(spark, data_dir))
+
+
+def _save_weights(spark: SparkSession, params, model_id: str, name: str) -> str:
+    import os
+
+    from flagwise.session import new_work_dir
+
+    path = os.path.join(new_work_dir(spark, name), "weights")
+    rows = [
+        (model_id, "dense 8-8(tanh)-4(sigmoid)-1(linear); kernel[in,out]", k, [int(s) for s in v.shape], [float(x) for x in v.ravel()])
+        for k, v in sorted(params.items())
+    ]
+    spark.createDataFrame(rows, "model_id string, arch string, tensor string, shape array<int>, values array<double>").write.mode(
+        "error"
+    ).parquet(path)
+    return path
+
+
+def _train_history(spark: SparkSession, data_dir: str, epochs: int, name: str) -> DataFrame:
+    from flagwise.models.mlp_train import train_regressor
+
+    params, history = train_regressor(_usable_housing_rows(spark, data_dir), HOUSING_FEATURES, HOUSING_TARGET, epochs=epochs)
+    _save_weights(spark, params, f"mlp-housing-{name}", name)
+    return spark.createDataFrame(
+        [(h["epoch"], h["train_mse"], h["test_mse"]) for h in history], "epoch int, train_mse double, test_mse double"
+    )
+
+
+def train_regressor_job(spark: SparkSession, data_dir: str, epochs: int = 1) -> DataFrame:
+    """Train the dense regressor (1 epoch by default), save its weights and report per-epoch errors."""
+    return _train_history(spark, data_dir, epochs, "train-regressor")
+
+
+def mlp_fit(spark: SparkSession, data_dir: str, epochs: int = 100) -> DataFrame:
+    """Train the dense regressor for 100 epochs and report training and test error per epoch."""
+    return _train_history(spark, data_dir, epochs, "mlp-fit")
