@@ -136,3 +136,30 @@ def intervention_workflow(spark: SparkSession, data_dir: str, threshold: float =
 
 
 __all__ = ["fit_linear_ovo", "intervention_workflow", "svm_linear_fit", "train_svm_job", "np"]
+
+
+def svm_probabilities(spark: SparkSession, data_dir: str, c: float = 1.0, folds: int = 5) -> DataFrame:
+    """Platt sigmoid parameters per class pair, fitted on five-fold cross-fitted margins."""
+    from flagwise.models.calibration import platt_fit
+    from flagwise.models.svm_fit import Problem
+    from flagwise.operators.splits import stratified_folds
+
+    valid = valid_indicator_rows(spark, data_dir)
+    folded = stratified_folds(valid.select("row_id", "true_class", *FEATURES), ["row_id"], "true_class", folds, SEED)
+    out_dir = new_work_dir(spark, "calibration")
+    folded.select(F.array(*[F.col(f) for f in FEATURES]).alias("x"), F.col("true_class").alias("cls"), "fold").write.mode(
+        "error"
+    ).parquet(os.path.join(out_dir, "rows"))
+    rows = spark.read.parquet(os.path.join(out_dir, "rows"))
+    counts = {int(r["cls"]): int(r["n"]) for r in rows.groupBy("cls").agg(F.count(F.lit(1)).alias("n")).collect()}
+    classes = sorted(counts)
+    if len(classes) < 2:
+        raise TooFewClassesError("calibration needs at least two classes")
+    pairs = [(a, b) for i, a in enumerate(classes) for b in classes[i + 1 :]]
+    problems = [Problem(a, b, c, fold=f) for f in range(folds) for a, b in pairs]
+    fit = fit_problems(rows, problems, [FeatureMap("linear")], dim=len(FEATURES), fold_col="fold")
+    A, B = platt_fit(rows, pairs, problems, fit.weights, fit.intercept, counts)
+    return spark.createDataFrame(
+        [(a, b, float(pa), float(pb)) for (a, b), pa, pb in zip(pairs, A, B)],
+        "class_a bigint, class_b bigint, prob_a double, prob_b double",
+    )
