@@ -191,3 +191,57 @@ def train_regressor_job(spark: SparkSession, data_dir: str, epochs: int = 1) ->
 def mlp_fit(spark: SparkSession, data_dir: str, epochs: int = 100) -> DataFrame:
     """Train the dense regressor for 100 epochs and report training and test error per epoch."""
     return _train_history(spark, data_dir, epochs, "mlp-fit")
+
+
+def _save_tensors(spark: SparkSession, params, model_id: str, arch: str, name: str) -> str:
+    import os
+
+    from flagwise.session import new_work_dir
+
+    path = os.path.join(new_work_dir(spark, name), "weights")
+    rows = [(model_id, arch, k, [int(s) for s in v.shape], [float(x) for x in v.ravel()]) for k, v in sorted(params.items())]
+    spark.createDataFrame(rows, "model_id string, arch string, tensor string, shape array<int>, values array<double>").write.mode(
+        "error"
+    ).parquet(path)
+    return path
+
+
+LSTM_ARCH = "lstm in3 hidden64 layers2 gates(i,f,g,o) -> last step -> linear16 relu -> linear K; weight[out,in]"
+
+
+def train_lstm_on(spark: SparkSession, samples: DataFrame, key: str, name: str, epochs: int = 10):
+    """Train the LSTM on clean samples with a ``split`` column; saves the weights."""
+    from flagwise.models.lstm_train import train_lstm
+
+    clean = samples.where(~has_nan(F.col("x")))
+    params, history = train_lstm(clean, epochs=epochs, key=key)
+    _save_tensors(spark, params, f"lstm-{name}", LSTM_ARCH, name)
+    return params, history
+
+
+def lstm_fit(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+    """Train the LSTM on the train split and predict every clean test sequence."""
+    samples = sequence_samples(spark, data_dir)
+    params, _ = train_lstm_on(spark, samples, "sample_id", "lstm-fit", epochs)
+    test = samples.where((F.col("split") == "test") & ~has_nan(F.col("x")))
+    scored = test.withColumn("logits", lstm_logits_udf(params)(F.col("x")))
+    return scored.select("sample_id", argmax_first(F.col("logits")).alias("predicted"))
+
+
+def train_lstm_from_shards(spark: SparkSession, shards: DataFrame, epochs: int = 10) -> DataFrame:
+    """Per-epoch loss and accuracy of LSTM training on sequences read from NPZ shards.
+
+    ``shards`` holds ``shard``, ``position``, ``x`` and ``y``; shards under
+    ``train/`` train and shards under ``test/`` evaluate.
+    """
+    samples = shards.select(
+        F.concat_ws(":", "shard", F.col("position").cast("string")).alias("sample_key"),
+        F.when(F.col("shard").startswith("train/"), "train").otherwise("test").alias("split"),
+        "x",
+        "y",
+    )
+    _params, history = train_lstm_on(spark, samples, "sample_key", "train-lstm", epochs)
+    return spark.createDataFrame(
+        [(h["epoch"], h["train_loss"], h["train_accuracy"], h["test_loss"], h["test_accuracy"]) for h in history],
+        "epoch int, train_loss double, train_accuracy double, test_loss double, test_accuracy double",
+    )
