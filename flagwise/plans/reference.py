@@ -24,6 +24,12 @@ REFERENCE_FILES = {
     "class_bits_query": "class_bits",
     "housing_split_profile": "housing_split_profile",
     "kernel_gamma": "kernel_gamma",
+    "validate_indicator_rows": "indicator_quarantine",
+    "confusion_matrix": "saved_model_confusion",
+    "per_label_accuracy": "saved_model_label_accuracy",
+    "recommend_table": "saved_model_recommendations",
+    "split_class_balance": "seeded_split_class_balance",
+    "unpack_labels_query": "model_class_flags",
 }
 
 
