@@ -46,14 +46,14 @@ def gate_reports(reports: DataFrame, threshold: float = 0.75) -> DataFrame:
     mse = metric_value(F.col("body"), "mse")
     out = distinct.select("report_id", "model_id", acc.alias("accuracy"), mse.alias("mse_value"))
     passed = gate(F.col("accuracy"), threshold, higher_is_better=True)
-    reference = gate(F.col("mse_value"), threshold, higher_is_better=False)
+    loss_direction = gate(F.col("mse_value"), threshold, higher_is_better=False)
     return out.select(
         "report_id",
         "model_id",
         "accuracy",
         "mse_value",
         passed.alias("passed"),
-        reference.alias("reference_passed"),
+        loss_direction.alias("reference_passed"),
         F.when(passed, "register_and_deploy").otherwise("register_only").alias("action"),
     )
 

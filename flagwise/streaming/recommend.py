@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -54,11 +55,16 @@ def start_recommend_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        recs, rejected = recommend_requests(model, batch)
-        recs.select(*RECOMMENDATION_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(sink_dir, "recommendations", f"batch_id={batch_id}")
-        )
-        rejected.write.mode("overwrite").parquet(os.path.join(sink_dir, "rejected", f"batch_id={batch_id}"))
+        # Both outputs read the micro-batch; keep it for the second write.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            recs, rejected = recommend_requests(model, batch)
+            recs.select(*RECOMMENDATION_COLUMNS).write.mode("overwrite").parquet(
+                os.path.join(sink_dir, "recommendations", f"batch_id={batch_id}")
+            )
+            rejected.write.mode("overwrite").parquet(os.path.join(sink_dir, "rejected", f"batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

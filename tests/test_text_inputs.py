@@ -11,6 +11,7 @@ ROW = ",".join(["0.5"] * 11 + ["1", "0", "1", "0"])
 
 
 def test_union_by_name_and_line_numbers(spark):
+    # File texts made up for the test.
     reordered = "b,a\r\n20,10\r\n\r\n"
     files = spark.createDataFrame(
         [("f1.csv", "a,b\n1,2\n"), ("f2.csv", reordered), ("f3.csv", "a,b")], "path string, body string"
@@ -22,6 +23,7 @@ def test_union_by_name_and_line_numbers(spark):
 
 
 def test_typed_rows_nulls_and_labels(spark):
+    # A made-up upload file with a blank line, empty and NaN cells and bad labels.
     body = HEADER + "\n" + ROW + "\n\n" + ",".join(["", "NaN"] + ["0.1"] * 9 + ["2", "", "1", "10"]) + "\n"
     files = spark.createDataFrame([("t/x.CSV", body)], "path string, body string")
     rows = sorted(typed_indicator_rows(files).collect(), key=lambda r: r.line)
@@ -33,6 +35,7 @@ def test_typed_rows_nulls_and_labels(spark):
 def test_request_reasons(spark):
     good_header = ",".join(reversed(FEATURES))
     line = ",".join(["0.25"] * 11)
+    # Scoring requests made up for the test, one per rejection reason.
     reqs = [
         (1, "text/csv", good_header + "\r\n" + line + "\r\n\r\n" + line),
         (2, "application/json", "[]"),
