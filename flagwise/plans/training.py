@@ -5,23 +5,25 @@ from __future__ import annotations
 import json
 import os
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flagwise.functions.schema import FEATURES, LABEL_NAMES, LABELS
+from flagwise.functions.schema import FEATURES, LABEL_NAMES
+from flagwise.functions.validation import quarantine_reasons, trainable
+from flagwise.models.calibration import platt_fit
 from flagwise.models.kernels import FeatureMap
 from flagwise.models.ovo import OneVsOneModel
-from flagwise.models.svm_fit import fit_problems, observed_classes, pair_problems
+from flagwise.models.svm_fit import Problem, fit_problems, observed_classes, pair_problems
 from flagwise.operators import metrics
-from flagwise.operators.splits import split_exact
+from flagwise.operators.splits import split_exact, stratified_folds
 from flagwise.plans.common import SEED, TRAIN_FRACTION, log, valid_indicator_rows, write_text_file
 from flagwise.plans.files import csv_tree_training_rows, file_texts, require_files
 from flagwise.plans.registry import gate_reports
 from flagwise.plans.splitting import indicator_split, write_split_folders
 from flagwise.session import new_work_dir
 from flagwise.sources.csv_text import typed_indicator_rows
+from flagwise.sources.tables import read_table
 
 
 class TooFewClassesError(ValueError):
@@ -78,9 +80,7 @@ def train_svm_job(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFra
     """Fit the linear one-vs-one classifier on the training split and save it."""
     train, _test, sizes = indicator_split(spark, data_dir)
     out_dir = new_work_dir(spark, "train-svm")
-    ind = spark.read.parquet(os.path.join(data_dir, "indicators.parquet"))
-    from flagwise.functions.validation import quarantine_reasons
-
+    ind = read_table(spark, data_dir, "indicators")
     quarantine_reasons(ind).write.mode("error").parquet(os.path.join(out_dir, "quarantine"))
     model, _ = fit_linear_ovo(train, c, model_id="svc-linear-trained")
     model.save(spark, os.path.join(out_dir, "model"))
@@ -101,8 +101,6 @@ def intervention_workflow(spark: SparkSession, data_dir: str, threshold: float =
     rows = typed_indicator_rows(files)
     rows.write.mode("error").parquet(os.path.join(out_dir, "rows"))
     rows = spark.read.parquet(os.path.join(out_dir, "rows"))
-    from flagwise.functions.validation import trainable
-
     rows.where(~trainable()).select("path", "line").write.mode("error").parquet(os.path.join(out_dir, "quarantine"))
     valid = csv_tree_training_rows(rows)
     train, test, sizes = split_exact(valid, ["path", "line"], TRAIN_FRACTION, SEED)
@@ -135,15 +133,8 @@ def intervention_workflow(spark: SparkSession, data_dir: str, threshold: float =
     )
 
 
-__all__ = ["fit_linear_ovo", "intervention_workflow", "svm_linear_fit", "train_svm_job", "np"]
-
-
 def svm_probabilities(spark: SparkSession, data_dir: str, c: float = 1.0, folds: int = 5) -> DataFrame:
     """Platt sigmoid parameters per class pair, fitted on five-fold cross-fitted margins."""
-    from flagwise.models.calibration import platt_fit
-    from flagwise.models.svm_fit import Problem
-    from flagwise.operators.splits import stratified_folds
-
     valid = valid_indicator_rows(spark, data_dir)
     folded = stratified_folds(valid.select("row_id", "true_class", *FEATURES), ["row_id"], "true_class", folds, SEED)
     out_dir = new_work_dir(spark, "calibration")
