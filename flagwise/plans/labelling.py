@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from flagwise.functions.labels import (
 from flagwise.functions.schema import FEATURES, LABEL_NAMES, LABELS
 from flagwise.functions.validation import quarantine_reasons, trainable
 from flagwise.plans.common import valid_indicator_rows
+from flagwise.session import new_work_dir
 from flagwise.sources.tables import read_table
 
 
@@ -26,6 +29,8 @@ def pack_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ``quarantined_label_rows`` and give no packed row.
     """
     ind = read_table(spark, data_dir, "indicators")
+    out_dir = new_work_dir(spark, "pack-labels")
+    quarantined_label_rows(spark, data_dir).write.mode("error").parquet(os.path.join(out_dir, "quarantine"))
     return ind.where(labels_valid()).select("row_id", pack_labels().alias("class"))
 
 
@@ -110,9 +115,14 @@ def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: each indicator row failing a check, with the first reason and cell."""
+    """Quarantine: each indicator row failing a check, with the first reason and cell.
+
+    The quarantine is written as a table and read back.
+    """
     ind = read_table(spark, data_dir, "indicators")
-    return quarantine_reasons(ind, FEATURES, LABELS)
+    path = os.path.join(new_work_dir(spark, "quarantine"), "indicators")
+    quarantine_reasons(ind, FEATURES, LABELS).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flagwise.functions.labels import flags_json, unpacked_columns
 from flagwise.functions.schema import FEATURES, LABELS
+from flagwise.functions.validation import quarantine_reasons
 from flagwise.models.coupling import pairwise_coupling
 from flagwise.models.ovo import OneVsOneModel
 from flagwise.operators import metrics
@@ -137,11 +138,20 @@ def recommendation_columns(cls: str = "predicted_class", flags_name: str = "flag
 
 
 def recommend_table(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Four named intervention flags for every scorable indicator row; writes the table."""
+    """Four named intervention flags for every scorable indicator row.
+
+    Rows with a missing feature are written to a quarantine table with the
+    first missing cell; the recommendations are written as a table and read back.
+    """
     model = saved_model(spark, data_dir, model_id)
+    out_dir = new_work_dir(spark, "recommend-table")
+    ind = read_table(spark, data_dir, "indicators")
+    quarantine_reasons(ind, FEATURES, labels=[]).write.mode("error").parquet(os.path.join(out_dir, "quarantine"))
     pred = model.predict(scorable_indicator_rows(spark, data_dir), keep=["row_id"])
-    out = pred.select("row_id", "predicted_class", *recommendation_columns())
-    return out
+    pred.select("row_id", "predicted_class", *recommendation_columns()).write.mode("error").parquet(
+        os.path.join(out_dir, "recommendations")
+    )
+    return spark.read.parquet(os.path.join(out_dir, "recommendations"))
 
 
 def latest_learner_recommendation(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
