@@ -7,9 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagwise.session import ship_package
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
+    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    Also makes sure this package is importable in the session's Python
+    workers, which run the NumPy parts of several jobs.
+    """
+    ship_package(spark)
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
