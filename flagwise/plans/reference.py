@@ -30,6 +30,7 @@ REFERENCE_FILES = {
     "recommend_table": "saved_model_recommendations",
     "split_class_balance": "seeded_split_class_balance",
     "unpack_labels_query": "model_class_flags",
+    "header_groups": "csv_header_groups",
 }
 
 
