@@ -1,8 +1,9 @@
 """Session helpers: shipping this package to executors and choosing a work folder.
 
 Jobs that write artifacts (splits, models, reports, checkpoints) put them under
-the shared folder named by ``spark.checkpoint.dir``. Only when that setting is
-absent (a local session, a test) is a fresh temporary folder made and set.
+the shared folder named by ``spark.checkpoint.dir``. A session on a ``local``
+master may leave the setting out and gets a fresh temporary folder; on a cluster
+that folder would be a different disk on every machine, so the setting is required.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 _ZIP_PATH: str | None = None
 
 
@@ -40,36 +41,38 @@ def _package_zip() -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``flagwise`` importable in Python workers (once per SparkContext)."""
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     sc.addPyFile(_package_zip())
     _SHIPPED.add(key)
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process on one machine."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh one if unset."""
+    """The shared checkpoint folder of the session; a fresh one only on a local master."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
-    local = tempfile.mkdtemp(prefix="flagwise-ckpt-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    if not conf:
+        if not is_local(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        conf = tempfile.mkdtemp(prefix="flagwise-ckpt-")
+    sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir() or conf
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's artifacts under the shared checkpoint folder."""
-    root = _strip_scheme(checkpoint_root(spark))
-    path = os.path.join(root, "flagwise-runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    root = checkpoint_root(spark)
+    path = f"{root.rstrip('/')}/flagwise-runs/{name}-{uuid.uuid4().hex[:12]}"
+    if is_local(spark.sparkContext.master) and path.startswith("file:"):
+        path = os.path.abspath(path[len("file:") :])
         os.makedirs(path, exist_ok=True)
     return path
