@@ -74,7 +74,7 @@ def base_failed() -> Column:
 
 def fails_a_rule() -> Column:
     """The document's vote against its host: a fixed rule, many symbols, odd word lengths or repeated lines."""
-    length = F.col("word_chars") / F.col("n_words")
+    length = F.try_divide("word_chars", "n_words")
     return (
         base_failed()
         | (F.col("n_symbols") > 0.1 * F.col("n_words"))
