@@ -33,9 +33,11 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests that cannot be answered, each with the first failing reason."""
+    """Requests that cannot be answered, each with the first failing reason, written to a quarantine table."""
     checked = with_request_checks(distinct_requests(score_requests(spark, data_dir)))
-    return rejected(checked)
+    path = os.path.join(new_work_dir(spark, "quarantine"), "requests")
+    rejected(checked).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 RECOMMENDATION_COLUMNS = ["request_id", "pos", "predicted_class", *LABELS, "response"]
