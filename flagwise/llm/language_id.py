@@ -69,19 +69,21 @@ class Scorer:
         floor = {k: np.log([0.5 / (totals.get((lang, k), 0) + 1) for lang in self.languages]) for k in range(LONGEST_GRAM + 1)}
         for r in model.itertuples():
             self._grams.setdefault((r.kind, r.gram), floor[r.kind].copy())[column[r.lang]] = np.log(r.n / r.total)
+        for scores in self._grams.values():
+            scores -= scores.mean()
         self._words: dict[str, np.ndarray] = {}
         self._letters = regex.compile(r"\p{L}+")
 
     def _score(self, word: str) -> np.ndarray:
         known = self._grams.get((0, word))
         if known is not None:
-            return known - known.mean()
+            return known
         marked, at, total = f" {word} ", 0, np.zeros(len(self.languages))
         while at < len(marked):
             for n in range(min(LONGEST_GRAM, len(marked) - at), 0, -1):
                 known = self._grams.get((n, marked[at : at + n]))
                 if known is not None:
-                    total += known - known.mean()
+                    total += known
                     break
             at += n
         return total
