@@ -4,9 +4,10 @@
    one node. Each set gets a signature of ``BANDS * ROWS`` minima under universal hash functions.
 2. Sets that agree on a whole band share a bucket. At a similarity of 0.75, two sets miss each
    other in all 48 bands with a chance of about 2 in a million, and at 0.8 of 1 in a hundred million.
-3. In each bucket all sets are held against one of them. Buckets whose sets are still in several
-   components after that have the sets of different components held against each other. So a large
-   group of copies costs as many comparisons as it has members, and no link is given up.
+3. In each bucket all sets are held against one of them. So a large group of copies costs as many
+   comparisons as it has members. Buckets whose sets are still in several components after that
+   have those sets compared across components, where they share a shingle that is rare enough for
+   them to be similar. No link is given up.
 4. A pair is dropped if the signatures differ far more than similar sets can; the rest is compared
    on the full sets.
 5. Components grow by alternating large-star and small-star steps, each a join and an aggregation.
@@ -113,6 +114,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a text, with the text's other columns."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            own = shingle_set(batch.column(3)[i].as_buffer().to_pybytes())
+            rest = [pa.array(np.full(len(own), batch.column(c)[i].as_py(), dtype=np.int64)) for c in range(3)]
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(own.view(np.int64))], names=["node", "root", "n", "shingle"])
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose signatures agree often enough."""
     for batch in batches:
@@ -194,10 +204,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = components(links, scratch)
     placed = members.join(found, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     open_buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    placed = scratch.save(placed.join(open_buckets, "bucket", "left_semi"), "open-buckets")
-    other = placed.select("bucket", F.col("node").alias("b"), F.col("root").alias("other_root"))
-    across = placed.withColumnRenamed("node", "a").join(other, "bucket").where((F.col("a") < F.col("b")) & (F.col("root") != F.col("other_root")))
-    across = scratch.save(across.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    unsettled = placed.join(open_buckets, "bucket", "left_semi").select("node", "root").distinct()
+    unsettled = scratch.save(unsettled.join(nodes.select("node", "doc_id", "text_key", "n_shingles"), "node"), "unsettled")
+    across = scratch.save(_across_components(unsettled, texts, scratch).join(tried, ["a", "b"], "left_anti"), "pairs")
     more = scratch.save(_verify(across, nodes, texts, scratch), "links")
     if more.limit(1).count():
         found = components(links.unionByName(more), scratch)
@@ -212,6 +221,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _across_components(unsettled: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs (``a``, ``b``) of nodes of different components that can still be similar enough.
+
+    Shingles are put in one order, those found in a single component first and then rare before common.
+    Of two similar sets of ``n_a`` and ``n_b`` shingles, at least 3/7 of ``n_a`` + ``n_b`` are common, so
+    the first common one has that many left behind it, itself included, in both sets. Only pairs with such
+    a shingle are made. Texts that share a passage but differ in the rest have none.
+    """
+    sought = unsettled.select("node", "root", F.col("n_shingles").alias("n"), F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
+    held = join_by_key(texts.select("doc_id", "text"), sought, "inner").select("node", "root", "n", "text").dropDuplicates(["node"])
+    held = scratch.save(held, "unsettled-texts")
+    shingles = held.mapInArrow(_shingle_rows, "node long, root long, n long, shingle long")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high"))
+    common = common.where("low != high").select("shingle", "uses")
+    ordered = shingles.join(common, "shingle").groupBy("node", "root", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("own"))
+    # ``left`` counts a shingle and all behind it.
+    size, least = F.size("own"), F.ceil(F.col("n") * SIMILARITY / 100).cast("int")
+    first = ordered.where(size >= least).select("node", "root", "n", size.alias("size"), F.posexplode(F.slice("own", 1, size - least + 1)).alias("at", "own"))
+    first = first.select("node", "root", "n", "own.shingle", (F.col("size") - F.col("at")).alias("left"))
+    first = scratch.save(first, "first-shingles")
+    small = first.where(F.col("left") * (100 + SIMILARITY) >= 2 * SIMILARITY * F.col("n"))
+    large = first.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("node", "root", "n", "left")])
+    pairs = small.join(large, "shingle").where(
+        (F.col("root") != F.col("root_2"))
+        & ((F.col("n") < F.col("n_2")) | ((F.col("n") == F.col("n_2")) & (F.col("node") < F.col("node_2"))))
+        & (F.least("left", "left_2") * (100 + SIMILARITY) >= SIMILARITY * (F.col("n") + F.col("n_2")))
+    )
+    return pairs.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
+
+
 def _verify(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes that are linked: first by signature, then by the full sets."""
     signatures = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"signature_{name}"))

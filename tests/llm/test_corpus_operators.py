@@ -85,6 +85,28 @@ def test_near_duplicates(docs, rows):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()) == want
 
 
+def test_near_duplicates_among_texts_that_share_passages(spark):
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randint(0, 10**6)}"
+    passages = [[word() for _ in range(n)] for n in (60, 80)]
+    texts = []
+    for i in range(150):
+        own = [word() for _ in range(rng.randint(0, 30))]
+        texts.append(own + passages[i % 2] if i % 3 else passages[i % 2] + own)
+        if i % 10 == 0:
+            texts.append([*texts[-1][:-1], word()])
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    made = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(made).collect()} == dict(enumerate(group))
+    assert 2 < len(set(group)) < len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     from flagwise.llm.scratch import Scratch
 
