@@ -6,6 +6,7 @@ unseen word is covered from left to right by known letter sequences, the longest
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,8 +53,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", tra
     counts = words.select("lang", F.lit(0).alias("kind"), "gram", "n").unionByName(grams)
     group = Window.partitionBy("lang", "kind")
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
-    best = counts.withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "gram")))
-    best = best.where((F.col("place") <= F.when(F.col("kind") == 0, KEPT_WORDS).otherwise(KEPT_GRAMS)) & ((F.col("kind") > 0) | (F.col("n") > 1)))
+    # Words seen once are never kept, and they are most of all words.
+    best = counts.where("kind > 0 or n > 1").withColumn("place", F.row_number().over(group.orderBy(F.desc("n"), "gram")))
+    best = best.where(F.col("place") <= F.when(F.col("kind") == 0, KEPT_WORDS).otherwise(KEPT_GRAMS))
     return best.join(totals, ["lang", "kind"]).drop("place").toPandas()
 
 
@@ -93,10 +95,7 @@ class Scorer:
         total, seen = np.zeros(len(self.languages)), False
         if self.languages and text:
             remembered = self._words
-            counts: dict[str, int] = {}
-            for found in self._letters.finditer(text.lower()):
-                word = found[0]
-                counts[word] = counts.get(word, 0) + 1
+            counts = Counter(self._letters.findall(text.lower()))
             for word, n in counts.items():
                 scores = remembered.get(word)
                 if scores is None:
