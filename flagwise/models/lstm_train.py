@@ -5,9 +5,9 @@ vectors), the last step's top hidden state -> linear 16 -> ReLU -> linear K.
 Dropout (0.2 by default) is applied between LSTM layers and after the ReLU
 while training only. Backpropagation through time is written out in NumPy.
 
-As for the dense regressor, each epoch deals rows to a bounded number of
+As for the dense regressor, each epoch deals rows to a fixed number of
 shards by a seeded per-epoch hash; each shard runs mini-batch Adam from the
-current weights and moments inside ``applyInPandas``; the driver averages
+current weights and moments on rows that stream through; the driver averages
 weights and moments by row count. The same pass first measures the incoming
 weights (without dropout) on the shard's train and test rows, so every epoch
 is one pass over the data. One shard is exactly sequential training.
@@ -16,16 +16,19 @@ is one pass over the data. One shard is exactly sequential training.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagwise.models.mlp_train import dealt
 from flagwise.models.networks import lstm_forward
-from flagwise.operators.splits import seeded_hash
 
-SHARD_ROWS = 100_000
+#: Shards that train side by side, whatever the number of rows. Each takes fewer steps than one shard would,
+#: so small tables need one; for large tables, pass more.
+SHARDS = 1
 
 
 def init_lstm(n_in: int, hidden: int, layers: int, dense: int, classes: int, seed: int) -> dict[str, np.ndarray]:
@@ -162,16 +165,15 @@ def train_lstm(
     dropout: float = 0.2,
     seed: int = 42,
     key: str = "sample_id",
+    shards: int = SHARDS,
 ):
     """Train on ``split == 'train'`` rows (``x``, ``y`` in 0..K-1); returns (params, history)."""
     data = rows.select(key, "split", "x", "y").cache()
-    n_train = data.where(F.col("split") == "train").count()
     first = data.select(F.size(F.element_at("x", 1)).alias("f")).first()
     classes = int(data.agg(F.max("y")).first()[0]) + 1
     params = init_lstm(int(first["f"]), hidden, layers, dense, classes, seed)
     m = {k: np.zeros_like(v) for k, v in params.items()}
     v = {k: np.zeros_like(x) for k, x in params.items()}
-    shards = max(1, math.ceil(n_train / SHARD_ROWS))
     names = sorted(params)
     shapes = {k: params[k].shape for k in names}
     step_count = 0
@@ -193,48 +195,54 @@ def train_lstm(
         cur_p, cur_m, cur_v, t0 = params, m, v, step_count
         do_train = epoch <= epochs
 
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             p = {k: a.copy() for k, a in cur_p.items()}
             mm = {k: a.copy() for k, a in cur_m.items()}
             vv = {k: a.copy() for k, a in cur_v.items()}
-            x = _stack_x(pdf["x"])
-            y = pdf["y"].to_numpy().astype(np.int64)
-            split = pdf["split"].to_numpy()
-            logits = lstm_forward(p, x)
-            mx = logits.max(1)
-            lse = np.log(np.exp(logits - mx[:, None]).sum(1)) + mx
-            row_loss = lse - logits[np.arange(len(y)), y]
-            hit = (np.argmax(logits, 1) == y).astype(float)
-            stats = {}
-            for name in ("train", "test"):
-                sel = split == name
-                stats[name] = (float(row_loss[sel].sum()), float(hit[sel].sum()), int(sel.sum()))
-            steps_taken = 0
-            if do_train:
-                tr = split == "train"
-                order = np.argsort(pdf["_order"].to_numpy()[tr], kind="stable")
-                xt, yt = x[tr][order], y[tr][order]
-                shard_seed = int(pdf["_shard"].iloc[0]) if len(pdf) else 0
-                rng = np.random.default_rng([seed, epoch, shard_seed])
-                t = t0
-                for s in range(0, len(yt), batch):
+            stats = {name: np.zeros(3) for name in ("train", "test")}
+            t, rng, xt, yt = t0, None, None, None
+
+            def steps(full):
+                for s in range(0, full, batch):
                     _, grads = loss_and_grads(p, xt[s : s + batch], yt[s : s + batch], rng, dropout)
-                    t += 1
-                    adam_step(p, grads, mm, vv, t, rate)
-                steps_taken = t - t0
-            return pd.DataFrame(
+                    adam_step(p, grads, mm, vv, t + s // batch + 1, rate)
+                return t + -(-full // batch)
+
+            for pdf in parts:
+                if pdf.empty:
+                    continue
+                x = _stack_x(pdf["x"])
+                y = pdf["y"].to_numpy().astype(np.int64)
+                split = pdf["split"].to_numpy()
+                logits = lstm_forward(cur_p, x)
+                mx = logits.max(1)
+                lse = np.log(np.exp(logits - mx[:, None]).sum(1)) + mx
+                row_loss = lse - logits[np.arange(len(y)), y]
+                hit = np.argmax(logits, 1) == y
+                for name, sums in stats.items():
+                    sel = split == name
+                    sums += row_loss[sel].sum(), hit[sel].sum(), sel.sum()
+                if do_train:
+                    if rng is None:
+                        rng, xt, yt = np.random.default_rng([seed, epoch, int(pdf["_shard"].iloc[0])]), x[:0], y[:0]
+                    tr = split == "train"
+                    xt, yt = np.concatenate([xt, x[tr]]), np.concatenate([yt, y[tr]])
+                    full = len(yt) - len(yt) % batch
+                    t = steps(full)
+                    # Rows that don't fill a batch wait for the next part.
+                    xt, yt = xt[full:], yt[full:]
+            if yt is not None and len(yt):
+                t = steps(len(yt))
+            yield pd.DataFrame(
                 {
-                    "n": [stats["train"][2]], "steps": [steps_taken],
+                    "n": [int(stats["train"][2])], "steps": [t - t0],
                     "tr_loss": [stats["train"][0]], "tr_hit": [stats["train"][1]],
-                    "te_loss": [stats["test"][0]], "te_hit": [stats["test"][1]], "te_n": [stats["test"][2]],
+                    "te_loss": [stats["test"][0]], "te_hit": [stats["test"][1]], "te_n": [int(stats["test"][2])],
                     "p": [flat(p).tolist()], "m": [flat(mm).tolist()], "v": [flat(vv).tolist()],
                 }
             )
 
-        tagged = data.withColumn("_order", seeded_hash(f"{seed}-{epoch}", [F.col(key)])).withColumn(
-            "_shard", F.pmod(F.col("_order"), F.lit(shards))
-        )
-        got = tagged.groupBy("_shard").applyInPandas(
+        got = dealt(data, shards, seed, epoch, key).mapInPandas(
             run,
             "n long, steps long, tr_loss double, tr_hit double, te_loss double, te_hit double, te_n long, "
             "p array<double>, m array<double>, v array<double>",

@@ -1,11 +1,12 @@
 """Mini-batch gradient descent for the 8-8-4-1 dense regressor, sharded on Spark.
 
-Each epoch, rows are dealt to a bounded number of shards by a seeded hash
-that changes every epoch; every shard runs plain mini-batch gradient descent
-over its rows in hash order inside ``applyInPandas``, starting from the
-current weights, and the driver averages the shards' weights by row count
-(McMahan et al. 2017). With one shard this is exactly sequential training.
-The shard count grows with the data so a shard stays bounded.
+Each epoch, rows are dealt to ``shards`` shards by a seeded hash that changes
+every epoch; every shard runs plain mini-batch gradient descent over its rows
+in hash order, starting from the current weights, and the driver averages the
+shards' weights by row count (McMahan et al. 2017). Rows stream through a
+shard, so its size doesn't bound the data. The number of shards is a parameter
+and never follows from the number of rows: training is the same algorithm at
+every size, and with one shard it is exactly sequential.
 
 Inputs and target are standardised with training means and deviations (one
 Spark aggregation), so the tanh layer does not saturate on raw magnitudes;
@@ -17,7 +18,7 @@ epoch costs one pass over the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 
 from flagwise.operators.splits import seeded_hash
 
-SHARD_ROWS = 100_000
+#: Shards that train side by side; more of them use more cores, and take fewer steps each.
+SHARDS = 8
 LAYERS = [(8, 8), (8, 4), (4, 1)]
 
 
@@ -90,6 +92,13 @@ def to_original_units(p, mu, sd, ym, ys):
     return q
 
 
+def dealt(data: DataFrame, shards: int, seed: int, epoch: int, key: str) -> DataFrame:
+    """Deal rows to one partition for each shard, in an order of their own for the epoch."""
+    tagged = data.withColumn("_order", seeded_hash(f"{seed}-{epoch}", [F.col(key)]))
+    tagged = tagged.withColumn("_shard", F.pmod(F.col("_order"), F.lit(shards)).cast("int"))
+    return tagged.repartitionById(shards, "_shard").sortWithinPartitions("_order", key)
+
+
 def train_regressor(
     rows: DataFrame,
     features: Sequence[str],
@@ -100,6 +109,7 @@ def train_regressor(
     seed: int = 42,
     key: str = "row_id",
     split: str = "split",
+    shards: int = SHARDS,
 ):
     """Train on rows with ``split == 'train'``, measure on ``'test'``; returns (weights, history).
 
@@ -109,39 +119,43 @@ def train_regressor(
     """
     data = rows.select(key, split, *features, target).cache()
     train = data.where(F.col(split) == "train")
-    n_train = train.count()
     mu, sd, ym, ys = standardisation(train, features, target)
-    shards = max(1, math.ceil(n_train / SHARD_ROWS))
     params = init_params(seed)
     history = []
     feats = list(features)
 
     def epoch_pass(current, epoch, do_train):
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             p = {k: v.copy() for k, v in current.items()}
-            x = (pdf[feats].to_numpy(dtype=float) - mu) / sd
-            y = (pdf[target].to_numpy(dtype=float) - ym) / ys
-            is_test = (pdf[split] == "test").to_numpy()
-            _, _, out = forward(p, x[is_test]) if is_test.any() else (None, None, np.zeros(0))
-            test_sse = float((((out - y[is_test]) * ys) ** 2).sum())
-            tr = ~is_test
-            order = np.argsort(pdf["_order"].to_numpy()[tr], kind="stable")
-            xt, yt = x[tr][order], y[tr][order]
-            losses = []
-            if do_train:
-                for s in range(0, len(yt), batch):
-                    losses.append((sgd_step(p, xt[s : s + batch], yt[s : s + batch], rate), len(yt[s : s + batch])))
+            n_train = n_test = 0
+            train_sse = test_sse = 0.0
+            # Rows that don't fill a batch wait for the next part.
+            xt, yt = np.empty((0, len(feats))), np.empty(0)
+            for pdf in parts:
+                x = (pdf[feats].to_numpy(dtype=float) - mu) / sd
+                y = (pdf[target].to_numpy(dtype=float) - ym) / ys
+                is_test = (pdf[split] == "test").to_numpy()
+                if is_test.any():
+                    _, _, out = forward(current, x[is_test])
+                    test_sse += float((((out - y[is_test]) * ys) ** 2).sum())
+                    n_test += int(is_test.sum())
+                if do_train:
+                    xt, yt = np.concatenate([xt, x[~is_test]]), np.concatenate([yt, y[~is_test]])
+                    full = len(yt) - len(yt) % batch
+                    for s in range(0, full, batch):
+                        train_sse += sgd_step(p, xt[s : s + batch], yt[s : s + batch], rate) * batch
+                    n_train += full
+                    xt, yt = xt[full:], yt[full:]
+            if len(yt):
+                train_sse += sgd_step(p, xt, yt, rate) * len(yt)
+                n_train += len(yt)
             flat = np.concatenate([p[k].ravel() for k in sorted(p)])
-            train_sse = float(sum(l * n for l, n in losses) * ys * ys)
-            return pd.DataFrame(
-                {"n_train": [int(tr.sum())], "n_test": [int(is_test.sum())], "test_sse": [test_sse],
-                 "train_sse": [train_sse], "w": [flat.tolist()]}
+            yield pd.DataFrame(
+                {"n_train": [n_train], "n_test": [n_test], "test_sse": [test_sse],
+                 "train_sse": [float(train_sse * ys * ys)], "w": [flat.tolist()]}
             )
 
-        tagged = data.withColumn("_order", seeded_hash(f"{seed}-{epoch}", [F.col(key)])).withColumn(
-            "_shard", F.pmod(F.col("_order"), F.lit(shards))
-        )
-        got = tagged.groupBy("_shard").applyInPandas(
+        got = dealt(data, shards, seed, epoch, key).mapInPandas(
             run, "n_train long, n_test long, test_sse double, train_sse double, w array<double>"
         ).collect()
         return got

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 
 from flagwise.models.lstm_train import init_lstm, loss_and_grads
-from flagwise.models.mlp_train import forward, init_params, sgd_step, to_original_units
+from flagwise.models.mlp_train import dealt, forward, init_params, sgd_step, to_original_units
 from flagwise.models.networks import lstm_forward, mlp_forward
+from flagwise.plans import networks
 
 
 def test_lstm_gradients_match_finite_differences():
@@ -63,3 +66,26 @@ def test_standardisation_folds_into_weights():
     x = rng.normal(size=(10, 8))
     want = forward(p, (x - mu) / sd)[2] * ys + ym
     assert np.allclose(mlp_forward(to_original_units(p, mu, sd, ym, ys), x), want)
+
+
+def test_regressor_learns_over_several_shards(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    rows = networks.mlp_fit(spark, data, epochs=8).orderBy("epoch").collect()
+    target = spark.read.parquet(f"{data}/housing_rows.parquet").where("split = 'test' and totalBedrooms is not null")
+    assert [r.epoch for r in rows] == list(range(1, 9))
+    assert rows[-1].test_mse <= rows[0].test_mse
+    assert rows[-1].test_mse < target.selectExpr("var_pop(medianHouseValue)").first()[0]
+
+
+def test_sequence_network_predicts_unseen_samples(spark, data_root):
+    data = os.path.join(data_root, "sf0.01")
+    known = spark.read.parquet(f"{data}/sequence_samples.parquet").select("sample_id", "y")
+    found = networks.lstm_fit(spark, data).join(known, "sample_id")
+    assert found.selectExpr("avg(int(predicted = y))").first()[0] >= 0.85
+
+
+def test_rows_are_dealt_to_every_shard_once(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "row_id")
+    placed = dealt(rows, 4, 42, 1, "row_id").selectExpr("row_id", "_shard", "spark_partition_id() as part").collect()
+    assert sorted(r.row_id for r in placed) == list(range(1000))
+    assert all(r["_shard"] == r.part for r in placed) and {r.part for r in placed} == {0, 1, 2, 3}
