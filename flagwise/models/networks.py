@@ -12,7 +12,7 @@ loaded on the driver and shipped with the task closure.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -110,22 +110,21 @@ def lstm_forward(params: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return hid @ params["fc2.weight"].T + params["fc2.bias"]
 
 
-def sequences_to_array(col: pd.Series) -> np.ndarray:
-    """A pandas Series of nested sequences (steps of feature lists) as an [N, T, F] array."""
-    return np.stack([np.stack([np.asarray(step, dtype=np.float64) for step in seq]) for seq in col.to_numpy()])
+def lstm_logits_udf(params: dict[str, np.ndarray]) -> Callable[[Column], Column]:
+    """A function from ``x array<array<float>>`` to ``logits array<double>``.
 
-
-def lstm_logits_udf(params: dict[str, np.ndarray]):
-    """A pandas UDF from ``x array<array<float>>`` to ``logits array<double>``."""
+    Steps are flattened in the JVM, so that a sequence reaches Python as one flat array.
+    """
+    features = params["lstm.weight_ih_l0"].shape[1]
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def logits(x: pd.Series) -> pd.Series:
-        if len(x) == 0:
+    def logits(flat: pd.Series) -> pd.Series:
+        if len(flat) == 0:
             return pd.Series([], dtype=object)
-        out = lstm_forward(params, sequences_to_array(x))
-        return pd.Series(list(out))
+        x = np.stack(flat.to_numpy()).astype(np.float64).reshape(len(flat), -1, features)
+        return pd.Series(list(lstm_forward(params, x)))
 
-    return logits
+    return lambda x: logits(F.flatten(x))
 
 
 def argmax_first(logits: Column) -> Column:

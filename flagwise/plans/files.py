@@ -170,7 +170,7 @@ def guard_input_folders(status: DataFrame) -> None:
 
 
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status of each checked folder (the job form raises via ``guard_input_folders``)."""
+    """The status of each checked folder (jobs raise through ``guard_input_folders``)."""
     return input_folder_status(spark, data_dir)
 
 
@@ -180,9 +180,8 @@ def _csv_columns() -> list:
 
 def preprocess_split_job(spark: SparkSession, data_dir: str, tree: str = "indicators") -> DataFrame:
     """Read the CSV tree, check it is not empty, write a seeded 80/20 split as headed CSV folders."""
-    files = file_texts(spark, data_dir, [tree])
-    require_files(files, tree)
-    rows = typed_indicator_rows(files)
+    guard_input_folders(input_folder_status(spark, data_dir, [tree]))
+    rows = typed_indicator_rows(file_texts(spark, data_dir, [tree]))
     out_dir = new_work_dir(spark, "preprocess")
     # Cut the lineage of the parse: the split makes several passes.
     rows.write.mode("error").parquet(os.path.join(out_dir, "rows"))
@@ -200,6 +199,7 @@ def preprocess_split_job(spark: SparkSession, data_dir: str, tree: str = "indica
 
 def batch_transform_files(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Score every data line of the indicator CSV files; unscorable lines are quarantined."""
+    guard_input_folders(input_folder_status(spark, data_dir, ["indicators"]))
     model = saved_model(spark, data_dir, model_id)
     raw = data_rows(file_texts(spark, data_dir, ["indicators"]), model.feature_names)
     ok = scorable_mask(model.feature_names)
@@ -211,13 +211,15 @@ def batch_transform_files(spark: SparkSession, data_dir: str, model_id: str = DE
     pred = model.predict(typed, keep=["path", "line"])
     result = pred.select("path", "line", "predicted_class", *recommendation_columns())
     result.write.mode("error").partitionBy("path").parquet(os.path.join(out_dir, "recommendations"))
-    return spark.read.parquet(os.path.join(out_dir, "recommendations")).select(
+    # The schema is given, as no file is written when no line can be scored.
+    return spark.read.schema(result.schema).parquet(os.path.join(out_dir, "recommendations")).select(
         "path", "line", "predicted_class", *LABELS, "flags"
     )
 
 
 def evaluate_wide_model(spark: SparkSession, data_dir: str, model_id: str = WIDE_MODEL) -> DataFrame:
     """Subset accuracy of the thirteen-feature model on the wide CSV tree, labels by name."""
+    guard_input_folders(input_folder_status(spark, data_dir, ["indicators_wide"]))
     model = saved_model(spark, data_dir, model_id)
     raw = data_rows(file_texts(spark, data_dir, ["indicators_wide"]), list(model.feature_names) + LABEL_NAMES)
     labels_ok = F.lit(True)

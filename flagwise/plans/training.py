@@ -18,7 +18,7 @@ from flagwise.models.svm_fit import Problem, fit_problems, observed_classes, pai
 from flagwise.operators import metrics
 from flagwise.operators.splits import split_exact, stratified_folds
 from flagwise.plans.common import SEED, TRAIN_FRACTION, log, valid_indicator_rows, write_text_file
-from flagwise.plans.files import csv_tree_training_rows, file_texts, require_files
+from flagwise.plans.files import csv_tree_training_rows, file_texts, guard_input_folders, input_folder_status
 from flagwise.plans.registry import gate_reports
 from flagwise.plans.splitting import indicator_split, write_split_folders
 from flagwise.session import new_work_dir
@@ -95,8 +95,8 @@ def intervention_workflow(spark: SparkSession, data_dir: str, threshold: float =
     rows, the train/test CSV folders, the model, ``evaluation.json`` and the
     registry decision.
     """
+    guard_input_folders(input_folder_status(spark, data_dir, ["indicators"]))
     files = file_texts(spark, data_dir, ["indicators"])
-    require_files(files, "indicators")
     out_dir = new_work_dir(spark, "workflow")
     rows = typed_indicator_rows(files)
     rows.write.mode("error").parquet(os.path.join(out_dir, "rows"))
