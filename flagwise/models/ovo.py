@@ -7,20 +7,21 @@ the most votes wins and a tie goes to the lowest class.
 
 A model has at most one row per pair of classes, so its size is bounded by
 the label width (16 classes give 120 pairs) and it is safe to hold on the
-driver and to inline into the query plan. Scoring is then a single narrow
-projection: every margin and every vote count is an ordinary column
-expression compiled by whole-stage code generation, with no Python on the
-row path and no shuffle.
+driver and to send with the query. Predictions are made batch by batch in
+NumPy, as over a hundred margins are too many columns for Spark's generated
+code. Queries that return single margins or vote counts get them as column
+expressions. Neither needs a shuffle.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,18 +172,35 @@ class OneVsOneModel:
     def vote_columns(self, prefix: str = "_m") -> dict[int, Column]:
         return {c: F.expr(e) for c, e in self.vote_sql(prefix).items()}
 
+    def _winner(self) -> Callable[..., Column]:
+        """A function from the feature columns to the winning class and its votes."""
+        classes = np.array(self.classes)
+        class_a, class_b = (np.equal.outer(side, classes).astype(np.float32) for side in (self.class_a, self.class_b))
+        weights, intercept = self.weights, self.intercept
+
+        @F.pandas_udf("class long, votes int")
+        def winner(*features: pd.Series) -> pd.DataFrame:
+            # Terms are added in the order of the SQL margins, so that both agree to the last bit.
+            margin = np.multiply.outer(features[0].to_numpy(dtype=np.float64), weights[:, 0])
+            for k, values in enumerate(features[1:], 1):
+                margin += np.multiply.outer(values.to_numpy(dtype=np.float64), weights[:, k])
+            for_b = margin + intercept <= 0
+            votes = (~for_b).astype(np.float32) @ class_a + for_b.astype(np.float32) @ class_b
+            # The first of the largest is the lowest class.
+            return pd.DataFrame({"class": classes[votes.argmax(axis=1)], "votes": votes.max(axis=1).astype(np.int32)})
+
+        return winner
+
     def predict(self, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-        """Rows of ``keep`` columns plus ``predicted_class`` and ``votes`` (the winner's)."""
+        """Rows of ``keep`` columns plus ``predicted_class`` and ``votes`` (the winner's).
+
+        Features must not be null.
+        """
+        self.check_input(df)
         keep = list(keep) if keep is not None else [c for c in df.columns]
-        scored = self.with_margins(df.select(*dict.fromkeys(keep + self.feature_names)))
-        votes = self.vote_sql()
-        # Maximise (votes, -class): most votes wins, ties go to the lowest class.
-        cands = ", ".join(f"named_struct('v', {e}, 'nc', {-c}L)" for c, e in votes.items())
-        best = F.expr(f"array_max(array({cands}))")
-        return scored.select(*keep, best.alias("_best")).select(
-            *keep,
-            (-F.col("_best.nc")).cast("bigint").alias("predicted_class"),
-            F.col("_best.v").cast("int").alias("votes"),
+        best = self._winner()(*[F.col(f"`{n}`").cast("double") for n in self.feature_names])
+        return df.select(*keep, best.alias("_best")).select(
+            *keep, F.col("_best.class").alias("predicted_class"), F.col("_best.votes").alias("votes")
         )
 
     def vote_counts(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
