@@ -2,7 +2,8 @@
 
 Token counts are summed by source, language and topic. The sums are then scaled to the target
 share of each source, of each language and of each topic in turn, until all three hold at once.
-The ratio of a cell's fitted tokens to its own gives each document's probability of being drawn.
+The ratio of a cell's fitted tokens to its own, at most 1, gives each document's probability of being
+drawn. Their sum is a stated share of the corpus, whatever its rarest cell holds.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ DIMENSIONS = ("source", "lang", "topic")
 #: Target shares follow the natural shares to this power: below 1, small groups gain.
 TEMPERATURES = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 
+#: The share of all tokens that is drawn.
+KEPT_SHARE = 0.6
+#: Bound of a cell's weight in multiples of its tokens, for shares that contradict each other.
+MOST_WEIGHT = 1e6
+
 #: A document's topic is the first whose pattern its text holds; else ``prose``.
 TOPICS = {"legal": r"(?i)licen[sc]e|all rights reserved", "contact": r"\S@\S+\.\S", "table": r" \| "}
 
@@ -30,35 +36,60 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def rake(cells: DataFrame, shares: dict[str, dict[str, float]], scratch: Scratch, tolerance: float = 0.001, rounds: int = 40) -> DataFrame:
-    """Fit ``tokens`` to the shares of each dimension; adds the column ``fitted``.
+def _targets(values: DataFrame, budget: float) -> DataFrame:
+    """``want``: the budget dealt by ``_share``; what a value can't fill goes to the others in proportion."""
+    level = 0.0
+    while True:
+        full = F.col("own") <= level * F.col("_share")
+        found = values.agg(F.sum(F.when(full, F.col("own"))).alias("own"), F.sum(F.when(~full, F.col("_share"))).alias("share")).first()
+        higher = (budget - (found["own"] or 0)) / found["share"] if found["share"] else level
+        if higher <= level * (1 + 1e-9):
+            return values.withColumn("want", F.least("own", level * F.col("_share")))
+        level = higher
+
+
+def rake(
+    cells: DataFrame, shares: dict[str, dict[str, float]], scratch: Scratch, kept_share: float = KEPT_SHARE, tolerance: float = 0.001, rounds: int = 40
+) -> DataFrame:
+    """Fit ``tokens`` to the shares of each dimension; adds the column ``fitted``, at most ``tokens``.
 
     ``shares`` gives, for a dimension, the wanted share of its values; a dimension left out, or a
-    value without a share, follows :data:`TEMPERATURES`. Shares are brought to a sum of 1. If some combination of values
-    doesn't occur, the shares may contradict each other; the fit then ends after ``rounds``.
+    value without a share, follows :data:`TEMPERATURES`. Shares are brought to a sum of 1. The fitted
+    tokens are ``kept_share`` of all. A value that has too few for its share is taken whole and the others
+    fill its place; only if its share was given does the total fall instead, so that the share holds.
+    If some combination of values doesn't occur, the shares may contradict each other; the fit then
+    ends after ``rounds``.
     """
-    fitted = cells.withColumn("fitted", F.col("tokens").cast("double"))
     total = cells.agg(F.sum("tokens")).first()[0] or 0
+    budget, groups = kept_share * total, {}
     for dim in DIMENSIONS:
         values = cells.groupBy(dim).agg(F.sum("tokens").alias("own"))
-        share = F.pow(F.col("own") / max(total, 1), TEMPERATURES[dim])
-        for value, wanted in shares.get(dim, {}).items():
+        share, given = F.pow(F.col("own") / max(total, 1), TEMPERATURES[dim]), shares.get(dim, {})
+        for value, wanted in given.items():
             share = F.when(F.col(dim) == value, F.lit(float(wanted))).otherwise(share)
-        values = values.select(F.col(dim).alias("_value"), share.alias("_share"))
+        values = scratch.save(values.select(F.col(dim).alias("_value"), "own", share.alias("_share")), "values")
         whole = values.agg(F.sum("_share")).first()[0] or 1.0
+        values = groups[dim] = values.withColumn("_share", F.col("_share") / whole)
+        most = values.where(F.col("_value").isin(list(given)) & (F.col("_share") > 0)).agg(F.min(F.col("own") / F.col("_share"))).first()[0]
+        budget = min(budget, budget if most is None else most)
+    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    for dim, values in groups.items():
+        values = _targets(values, budget).select("_value", F.col("want").alias(f"want_{dim}"))
         fitted = fitted.join(values, fitted[dim].eqNullSafe(values["_value"])).drop("_value")
-        fitted = fitted.withColumn(f"want_{dim}", F.col("_share") / whole * total).drop("_share")
     fitted = scratch.save(fitted, "cells")
+    # A cell's weight may pass its tokens; what it gives doesn't, and the cells beside it make up for that.
+    taken = F.least("weight", "tokens")
     for _ in range(0, rounds, 4):
         for _ in range(4):
             for dim in DIMENSIONS:
-                now = F.sum("fitted").over(Window.partitionBy(dim))
-                fitted = fitted.withColumn("fitted", F.col("fitted") * F.col(f"want_{dim}") / now)
+                now = F.sum(taken).over(Window.partitionBy(dim))
+                step = F.coalesce(F.try_divide(f"want_{dim}", now), F.lit(0.0))
+                fitted = fitted.withColumn("weight", F.least(F.col("weight") * step, F.col("tokens") * MOST_WEIGHT))
         fitted = scratch.save(fitted, "fitted")
-        off = [fitted.groupBy(dim).agg(F.abs(F.sum("fitted") - F.first(f"want_{dim}")).alias("off")) for dim in DIMENSIONS[:-1]]
-        if max(o.agg(F.max("off")).first()[0] or 0 for o in off) <= tolerance * total:
+        off = [fitted.groupBy(dim).agg(F.abs(F.sum(taken) - F.first(f"want_{dim}")).alias("off")) for dim in DIMENSIONS]
+        if max(o.agg(F.max("off")).first()[0] or 0 for o in off) <= tolerance * budget:
             break
-    return fitted
+    return fitted.withColumn("fitted", taken)
 
 
 def draw_documents(
@@ -67,11 +98,12 @@ def draw_documents(
     seed: int = 42,
     id_col: str = "doc_id",
     text_col: str = "text",
+    kept_share: float = KEPT_SHARE,
 ) -> DataFrame:
     """Each document's cell, its ``probability`` of being drawn and whether it is (``kept``).
 
-    Tokens are counted as words between white space. The most wanted cell is taken whole and the others in
-    proportion, so no document is drawn twice. The draw depends on the id, the text and the seed alone;
+    Tokens are counted as words between white space. About ``kept_share`` of them are drawn (see
+    :func:`rake`), and no document twice. The draw depends on the id, the text and the seed alone;
     repeated rows share their fate. A null source or language is a value of its own, a null text has
     no tokens and is never drawn. An empty table gives an empty result.
     """
@@ -89,9 +121,8 @@ def draw_documents(
         "rows",
     )
     cells = scratch.save(rows.where("tokens > 0").groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "sums")
-    fitted = rake(cells, shares or {}, scratch).withColumn("ratio", F.col("fitted") / F.col("tokens"))
-    most = fitted.agg(F.max("ratio")).first()[0] or 1.0
-    rates = fitted.select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], (F.col("ratio") / most).alias("rate"))
+    fitted = rake(cells, shares or {}, scratch, kept_share)
+    rates = fitted.select(*[F.col(d).alias(f"cell_{d}") for d in DIMENSIONS], (F.col("fitted") / F.col("tokens")).alias("rate"))
     same_cell = [F.col(d).eqNullSafe(F.col(f"cell_{d}")) for d in DIMENSIONS]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_key"), 11) / F.lit(float(1 << 53))
     probability = F.when(F.col("tokens") > 0, F.col("rate")).otherwise(F.lit(0.0))

@@ -178,6 +178,14 @@ def test_mixture_reaches_its_shares(spark):
     assert all(0 < r.probability <= 1 for r in drawn)
 
 
+def test_a_tiny_source_does_not_shrink_the_mixture(spark):
+    made = [(i, "word " * 10, "en" if i % 3 else "fr", "big" if i % 10 else "small") for i in range(3000)]
+    docs = spark.createDataFrame([*made, (3000, "word " * 12, "en", "new")], "doc_id long, text string, lang string, source string")
+    drawn = mixing.draw_documents(docs).collect()
+    assert sum(r.tokens * r.probability for r in drawn) == pytest.approx(mixing.KEPT_SHARE * sum(r.tokens for r in drawn), rel=0.01)
+    assert [r.probability for r in drawn if r.source == "new"] == [pytest.approx(1, abs=0.01)]
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     apart = language_id.held_out()
