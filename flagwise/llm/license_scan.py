@@ -1,27 +1,22 @@
-"""Find license notices in texts: fixed phrases, and a set-similarity join with notice templates.
+"""Find license notices in texts: fixed phrases, and passages that hold the words of a notice template.
 
-A text block is a line. It matches a template when it contains at least ``threshold`` of the
-template's distinct words, in any order. The join is exact:
+A passage is a window of words, half as long again as the template, wherever it lies in the text and
+however its lines are broken. It matches when it holds at least ``threshold`` of the template's
+distinct words, in any order, and all of those that tell licenses apart.
 
-* words are ordered by the number of lines that hold them, rare words first;
-* a block and a template can only match if they share a word among their first words in that
-  order (prefix filter), so templates are looked up by those words alone;
-* blocks with too few template words are left out (length filter), and so are pairs whose shared
-  word comes so late that too few words follow (positional filter);
-* what is left is compared in full.
-
-Words that occur in no template can't contribute to a match and are left out of the sets.
+Every window counts, but few are looked at: a text that lacks too many of a template's words as a
+whole has no such window, and a window may as well begin with a word of the template.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagwise.llm.scratch import Scratch
-from flagwise.llm.text import ascii_lower, row_key
+from flagwise.llm.text import ascii_lower
 
 #: Anything but digits, lower-case letters and characters beyond ASCII separates words.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -46,7 +41,11 @@ TEMPLATES = [
     ("all-rights-reserved", "all rights reserved"),
 ]
 
-THRESHOLD = 0.95
+#: Words that tell licenses apart. A passage needs all of those that its template has.
+NAMES = frozenset("2 3 affero apache attribution by cc commons creative gnu lesser mit mozilla nc sa".split())
+
+#: Lets some three words of a long notice differ, and none of a short one.
+THRESHOLD = 0.85
 
 
 def _joined(text: Column) -> Column:
@@ -86,56 +85,42 @@ def find_phrases(joined: Column, phrases: dict[str, str] = PHRASES) -> Column:
     return F.filter(F.array(*found), lambda x: x.isNotNull())
 
 
-def match_templates(
-    docs: DataFrame,
-    templates: list[tuple[str, str]] = TEMPLATES,
-    threshold: float = THRESHOLD,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """All pairs of a line and a template it contains; ``_id`` and ``_text`` find the row again.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often inner functions read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    Columns: ``_id``, ``_text``, ``line`` (from 0), ``label``, ``containment``. Rows that repeat
-    an id and its text appear as often as they occur. A null text has no lines with words.
-    """
-    wanted = [(label, sorted(set(words.split()))) for label, words in templates]
-    vocabulary = sorted({w for _, words in wanted for w in words})
-    least = [max(1, math.ceil(threshold * len(words) - 1e-9)) for _, words in wanted]
-
-    lines = docs.select(*row_key(id_col, text_col), F.posexplode(F.split(ascii_lower(text_col), "\n")).alias("line", "text"))
-    words = F.split("text", NOT_WORD)
-    held = lambda order: F.array_intersect(F.array(*[F.lit(w) for w in order]), words)
-    counts = {r["word"]: r["count"] for r in lines.select(F.explode(held(vocabulary)).alias("word")).groupBy("word").count().collect()}
-    order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(order)}
-
-    blocks = lines.select("_id", "_text", "line", held(order).alias("words")).where(F.size("words") >= min(least))
-    index, sets = [], []
-    for t, ((label, own), need) in enumerate(zip(wanted, least, strict=True)):
-        own = sorted(own, key=rank.__getitem__)
-        sets.append((t, label, need, own))
-        index += [(own[i], t, i, len(own), need) for i in range(len(own) - need + 1)]
-    spark = docs.sparkSession
-    # Both tables have at most one row per template word, whatever the size of the corpus.
-    prefixes = F.broadcast(spark.createDataFrame(index, "word string, template int, at int, words_there int, need int"))
-    full = F.broadcast(spark.createDataFrame(sets, "template int, label string, need int, template_words array<string>"))
-
-    size = F.size("words")
-    candidates = (
-        blocks.select("*", F.posexplode(F.slice("words", 1, size - min(least) + 1)).alias("pos", "word"))
-        .join(prefixes, "word")
-        .where((size >= F.col("need")) & (F.col("pos") <= size - F.col("need")))
-        .where(1 + F.least(size - F.col("pos"), F.col("words_there") - F.col("at")) - 1 >= F.col("need"))
-    )
-    shared = F.array_intersect("template_words", "words")
-    return (
-        candidates.drop("need")
-        .join(full, "template")
-        .where(F.size(shared) >= F.col("need"))
-        # A pair may share several prefix words; the first of them speaks for it.
-        .where(F.element_at(shared, 1) == F.col("word"))
-        .select("_id", "_text", "line", "label", (F.size(shared) / F.size("template_words")).alias("containment"))
-    )
+
+def match_templates(words: Column, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> Column:
+    """The templates that a text's words match: ``label`` and ``containment``, that of the best window."""
+    known = []
+    for label, wording in templates:
+        own = sorted(set(wording.split()))
+        known.append(
+            F.struct(
+                F.lit(label).alias("label"),
+                F.array(*map(F.lit, own)).alias("words"),
+                F.array(*[F.lit(w) for w in own if w in NAMES]).cast("array<string>").alias("names"),
+                F.lit(max(1, math.ceil(threshold * len(own) - 1e-9))).alias("need"),
+                F.lit(math.ceil(1.5 * len(wording.split()))).alias("span"),
+            )
+        )
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, wording in templates for w in wording.split()})])
+
+    def shared(template: Column, held: Column) -> Column:
+        """How many of the template's words are held; null if too few, or if a name is missing."""
+        n = F.size(F.array_intersect(template["words"], held))
+        return F.when((n >= template["need"]) & (F.size(F.array_except(template["names"], held)) == 0), n)
+
+    def best(template: Column, text: Column) -> Column:
+        window = lambda word, at: F.when(F.array_contains(template["words"], word), shared(template, F.slice(text, at + 1, template["span"])))
+        return F.array_max(F.transform(text, window))
+
+    def matches(text: Column) -> Column:
+        possible = _once(F.array_intersect(vocabulary, text), lambda held: F.filter(F.array(*known), lambda t: shared(t, held).isNotNull()))
+        found = F.transform(possible, lambda t: F.struct(t["label"].alias("label"), (best(t, text) / F.size(t["words"])).alias("containment")))
+        return F.filter(found, lambda m: m["containment"].isNotNull())
+
+    return _once(words, matches)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
@@ -149,20 +134,16 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A null or empty text has no words and no labels. Repeated rows each get the same result. Other
     columns are ignored; an empty table gives an empty result.
     """
-    scratch = Scratch(docs.sparkSession, "license-scan")
-    matches = (
-        match_templates(docs, id_col=id_col, text_col=text_col, **options)
-        .groupBy("_id", "_text")
-        .agg(F.collect_set("label").alias("template_labels"), F.max("containment").alias("best"))
-    )
-    matches = scratch.save(matches, "matches")
-    joined = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), _joined(ascii_lower(text_col)).alias("joined"))
-    base = joined.select(
-        "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_key"), _n_words(F.col("joined")).alias("n_words"), find_phrases(F.col("joined")).alias("places")
+    joined = docs.select(F.col(id_col).alias("doc_id"), _joined(ascii_lower(text_col)).alias("joined"))
+    found = joined.select(
+        "doc_id",
+        _n_words(F.col("joined")).alias("n_words"),
+        find_phrases(F.col("joined")).alias("places"),
+        match_templates(F.split(F.trim("joined"), "  "), **options).alias("matches"),
     )
     labels = F.transform("places", lambda p: p["label"])
-    every = F.array_sort(F.array_distinct(F.concat(labels, F.coalesce("template_labels", F.array().cast("array<string>")))))
-    return base.join(matches, base["doc_id"].eqNullSafe(matches["_id"]) & (base["_key"] == matches["_text"]), "left").select(
+    every = F.array_sort(F.array_distinct(F.concat(labels, F.transform("matches", lambda m: m["label"]))))
+    return found.select(
         "doc_id",
         "n_words",
         F.aggregate("places", F.lit(0).cast("long"), lambda n, p: n + p["n"]).alias("n_base"),
@@ -170,5 +151,5 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_max(F.transform("places", lambda p: p["last"])).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("base_labels"),
         F.array_join(every, ",").alias("labels"),
-        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
+        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0))).alias("score"),
     )

@@ -154,6 +154,21 @@ def test_license_labels(docs):
     assert by_text[None].n_words == by_text[" \n\t"].n_words == 0
 
 
+def test_license_notices_across_lines(spark):
+    # Notices wrapped or changed for this test, and texts that only hold their words far apart.
+    made = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "mit",
+        " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License": "gpl",
+        "Redistribution and use in source and binary forms, with or without\nmodification, is permitted provided that these conditions are met": "bsd",
+        "intro " * 500 + "This Source Code Form is subject to the terms of the\nMozilla Public License, v. 2.0.": "mpl-2",
+        "Licensed under the GNU Affero\nGeneral Public License": "agpl",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "all of us went there and nobody had any rights to the table that they had reserved": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert [r.labels for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()] == list(made.values())
+
+
 def test_shards_are_even_and_gapless(spark):
     made = [(i, "x" * (i % 97) if i % 3 else "same text") for i in range(3000)]
     found = sharding.shard_by_bytes(spark.createDataFrame(made, "doc_id long, text string"), 7).collect()
