@@ -86,8 +86,8 @@ def fails_a_rule() -> Column:
 def host_rates(measured: DataFrame) -> DataFrame:
     """Per ``host``: documents, failures, and the failure rate shrunk by an empirical beta prior.
 
-    The prior's mean and strength come from the hosts' own rates by the method of moments. With one
-    host, or hosts that all fail alike, the prior counts as much as one document.
+    The prior's mean and strength come from the hosts' own rates by the method of moments. Where hosts
+    differ by no more than chance, as one host alone does, all have the rate of all documents together.
     """
     hosts = measured.groupBy("host").agg(
         F.count("*").alias("host_docs"), F.sum(F.coalesce(fails_a_rule(), F.lit(True)).cast("long")).alias("host_failed")
@@ -95,12 +95,16 @@ def host_rates(measured: DataFrame) -> DataFrame:
     hosts = hosts.withColumn("rate", F.col("host_failed") / F.col("host_docs"))
     # Sampling alone spreads the rates by mean * (1 - mean) / documents; the rest is between hosts.
     spread = hosts.agg(
-        F.avg("rate").alias("mean"), F.coalesce(F.var_samp("rate"), F.lit(0.0)).alias("var"), F.avg(1 / F.col("host_docs")).alias("inverse")
+        F.avg("rate").alias("mean"), F.coalesce(F.var_samp("rate"), F.lit(0.0)).alias("var"), F.avg(1 / F.col("host_docs")).alias("inverse"),
+        (F.sum("host_failed") / F.sum("host_docs")).alias("overall"),
     ).first()
     mean = spread["mean"] or 0.0
     between = (spread["var"] or 0.0) - mean * (1 - mean) * (spread["inverse"] or 0.0)
-    strength = max(1.0, mean * (1 - mean) / between - 1) if between > 0 else 1.0
-    shrunk = (F.col("host_failed") + mean * strength) / (F.col("host_docs") + strength)
+    if between > 0:
+        strength = max(1.0, mean * (1 - mean) / between - 1)
+        shrunk = (F.col("host_failed") + mean * strength) / (F.col("host_docs") + strength)
+    else:
+        shrunk = F.lit(spread["overall"] or 0.0)
     return hosts.select("host", "host_docs", "host_failed", shrunk.alias("host_rate"))
 
 

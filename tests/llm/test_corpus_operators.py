@@ -143,6 +143,15 @@ def test_bad_hosts_take_their_documents_along(spark):
     assert Counter(r.host for r in judged.where("kept").collect()) == {"fine": 90}
 
 
+def test_small_hosts_that_fail_alike_keep_their_documents(spark):
+    good, bad = "plain words make a fine text that anyone can read here", "a b"
+    # Failures per host of three as chance deals them at a rate of one in four.
+    failures = [0] * 42 + [1] * 42 + [2] * 14 + [3] * 2
+    made = [(3 * host + i, bad if i < n else good, f"host{host}") for host, n in enumerate(failures) for i in range(3)]
+    judged = quality.judge_documents(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    assert all(r.kept != r.base_failed for r in judged)
+
+
 def test_license_labels(docs):
     found = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     by_text = {t: found[i] for i, t in enumerate(made_texts())}
