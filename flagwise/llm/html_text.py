@@ -37,6 +37,8 @@ BOILERPLATE_NAMES = frozenset(
     "disclaimer disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo related respond share sidebar "
     "social sponsored subscribe toolbar widget".split()
 )
+#: The other elements end the head of a page, and so does text.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta".split())
 #: These are boilerplate outside an article only; within it they hold its title.
 PAGE_HEADS = frozenset("header masthead".split())
 #: An element of the first kind ends when one of the second begins beside it.
@@ -63,7 +65,7 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _read(page: str) -> tuple[_Node, list[_Node]]:
-    """The page's tree, and its nodes in order."""
+    """The page's tree, and its nodes in order; ``skip`` marks what looks like boilerplate by itself."""
     root = here = _Node("body", None, False)
     nodes, open_tags, at = [root], {"body": 1}, 0
 
@@ -76,10 +78,13 @@ def _read(page: str) -> tuple[_Node, list[_Node]]:
                 return
 
     for found in MARKUP.finditer(page):
-        if found.start() > at:
-            here.parts.append(page[at : found.start()])
-        at = found.end()
         tag = (found[3] or "").lower()
+        before = page[at : found.start()]
+        if here.tag == "head" and (before.strip() or (tag and not found[2] and tag not in HEAD_CONTENT)):
+            close(here)
+        if before:
+            here.parts.append(before)
+        at = found.end()
         if not tag or tag in ("html", "body"):
             continue
         if found[2]:
@@ -104,7 +109,7 @@ def _read(page: str) -> tuple[_Node, list[_Node]]:
             if tag in ENDED_BY.get(node.tag, ()):
                 close(node)
         inside = bool(open_tags.get("article") or open_tags.get("main"))
-        node = _Node(tag, here, here.skip or _is_boilerplate(tag, found[4], inside))
+        node = _Node(tag, here, _is_boilerplate(tag, found[4], inside))
         here.children.append(node)
         here.parts.append(node)
         nodes.append(node)
@@ -112,6 +117,8 @@ def _read(page: str) -> tuple[_Node, list[_Node]]:
             here = node
             open_tags[tag] = open_tags.get(tag, 0) + 1
     if at < len(page):
+        if here.tag == "head":
+            close(here)
         here.parts.append(page[at:])
     return root, nodes
 
@@ -142,6 +149,30 @@ def _densities(nodes: list[_Node]) -> dict[int, float]:
     return density
 
 
+def _prune(nodes: list[_Node]) -> None:
+    """Skip all that lies in boilerplate, but no element that only looks like it and holds the page's text.
+
+    That is one around the longest article or main element. Forms, and elements with a telling name, also
+    stay if they hold most of the text outside links of the article around them, or of a page without one.
+    """
+    prose = lambda node: node.chars - node.link_chars
+    holders = set()
+    for tag in ("article", "main"):
+        node = max((n for n in nodes if n.tag == tag), key=prose, default=None)
+        while node:
+            holders.add(id(node))
+            node = node.parent
+    whole = {id(nodes[0]): None if holders else nodes[0]}
+    for node in nodes[1:]:
+        around = whole[id(node.parent)]
+        whole[id(node)] = node if node.tag in ("article", "main") else around
+        if node.skip:
+            by_tag = node.tag != "form" and (node.tag in BOILERPLATE or node.tag in PAGE_HEADS)
+            most = not by_tag and around is not None and 2 * prose(node) > prose(around)
+            node.skip = not (most or id(node) in holders)
+        node.skip = node.skip or node.parent.skip
+
+
 def _blocks(top: _Node) -> Iterator[str]:
     """The text of each block below a node, in page order."""
     line: list[str] = []
@@ -169,6 +200,7 @@ def main_text(page: str | None) -> str:
         return ""
     root, nodes = _read(page)
     density = _densities(nodes)
+    _prune(nodes)
     kept = [node for node in nodes if not node.skip and node.chars]
     if not kept:
         return ""

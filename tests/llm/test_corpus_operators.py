@@ -254,6 +254,21 @@ def test_main_text():
     assert html_text.main_text("</p>just text <b>here") == "just text here"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>{}</p></body></html>",
+        "<head><title>T</title><p>{}</p>",
+        "<div class='content-sidebar-wrap'><article><p>{}</p></article><div class='sidebar'>Other things</div></div>",
+        "<main><div class='content no-sidebar'><p>{}</p></div></main>",
+        "<form id='page'><nav><a href='/'>Home</a></nav><div class='content no-sidebar'><p>{}</p></div></form>",
+    ],
+)
+def test_main_text_survives_names_around_it(page):
+    text = "A long enough text, which is what the page is about."
+    assert html_text.main_text(page.format(text)) == text
+
+
 def test_url_rules_and_spreading(spark):
     link = lambda host: f"<a href='http://{host}/'>x</a>"
     made = [
