@@ -4,7 +4,8 @@ The page is read into a tree without its boilerplate. Each node's density is its
 links per tag, lowered by the share of link text; a node's score is the sum of its children's densities.
 The node with the highest score is the core of the text. From there the choice widens to ancestors as
 long as each is at least as dense as the body, the least dense node on the way up, so that short
-headings and paragraphs beside the core stay with it.
+headings and paragraphs beside the core stay with it. Outside an article element, what lies beside the
+result stays too where it is as dense as the least dense node on the way up to the body.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ BOILERPLATE_NAMES = frozenset(
     "disclaimer disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo related respond share sidebar "
     "social sponsored subscribe toolbar widget".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: The other elements end the head of a page, and so does text.
 HEAD_CONTENT = frozenset("base basefont bgsound link meta".split())
 #: These are boilerplate outside an article only; within it they hold its title.
@@ -173,6 +175,38 @@ def _prune(nodes: list[_Node]) -> None:
         node.skip = node.skip or node.parent.skip
 
 
+def _widen(core: _Node, density: dict[int, float]) -> _Node:
+    """The body, left with the core and what is dense enough beside it and its ancestors."""
+    path = [core]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    least = min(density[id(node)] for node in path)
+    for below, up in zip(path, path[1:]):
+        runs: list[list[_Node | str]] = []
+        inline = False
+        for part in up.parts:
+            was, inline = inline, isinstance(part, str) or part.tag in INLINE
+            if was and inline:
+                runs[-1].append(part)
+            else:
+                runs.append([part])
+        kept, follows = [], False
+        for run in reversed(runs):
+            first = run[0]
+            if isinstance(first, str) or first.tag in INLINE:
+                size = sum(len(p.strip()) if isinstance(p, str) else p.chars - p.link_chars for p in run)
+                if not size:
+                    continue
+                follows = size >= least
+            elif first.chars:
+                # A heading belongs to what follows it.
+                follows = first is below or not first.skip and (density[id(first)] >= least or follows and first.tag in HEADINGS)
+            if follows:
+                kept.append(run)
+        up.parts = [part for run in reversed(kept) for part in run]
+    return path[-1]
+
+
 def _blocks(top: _Node) -> Iterator[str]:
     """The text of each block below a node, in page order."""
     line: list[str] = []
@@ -214,6 +248,8 @@ def main_text(page: str | None) -> str:
         above = above.parent
         if above.tag in ("article", "main"):
             core = above
+    if core.tag not in ("article", "main"):
+        core = _widen(core, density)
     lines = (" ".join(html.unescape(block).split()) for block in _blocks(core))
     return "\n".join(line for line in lines if line)
 

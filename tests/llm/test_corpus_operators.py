@@ -269,6 +269,14 @@ def test_main_text_survives_names_around_it(page):
     assert html_text.main_text(page.format(text)) == text
 
 
+def test_main_text_of_sections_below_the_body():
+    parts = [[f"Paragraph {i} of part {part} has the same length as others." for i in range(5)] for part in "AB"]
+    sections = [f"<h2>Part {name}</h2><div>{''.join(f'<p>{p}</p>' for p in part)}</div>" for name, part in zip("AB", parts, strict=True)]
+    links = "<div><a href='/1'>One</a> <a href='/2'>Two</a></div>"
+    found = html_text.main_text(f"<body>{links}{''.join(sections)}{links}</body>")
+    assert found.split("\n") == ["Part A", *parts[0], "Part B", *parts[1]]
+
+
 def test_url_rules_and_spreading(spark):
     link = lambda host: f"<a href='http://{host}/'>x</a>"
     made = [
