@@ -47,10 +47,12 @@ def host_edges(pages: DataFrame, html_col: str = "html") -> DataFrame:
     links = linked.groupBy(F.col("host").alias("source"), F.lower("target").alias("target")).agg(F.count("*").alias("n"))
     hosts = pages.select("host").where("host != ''").distinct()
     # a.b.example.com belongs to b.example.com, and that to example.com.
-    parent = lambda name: F.regexp_extract(name, r"^[^.]+\.(.+\..+)$", 1)
-    up = hosts.select(F.col("host").alias("source"), parent("host").alias("target"))
-    up = up.unionByName(up.select(F.col("target").alias("source"), parent("target").alias("target")))
-    up = up.where("target != ''").distinct()
+    labels = F.split("host", r"\.")
+    above = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    steps = F.transform(F.sequence(F.lit(1), F.size(labels) - 2), lambda i: F.struct(above(i).alias("source"), above(i + 1).alias("target")))
+    # Longer names than 253 characters are no hosts.
+    up = hosts.select(F.explode(F.when((F.size(labels) > 2) & (F.length("host") <= 253), steps)).alias("step")).select("step.*")
+    up = up.where(F.col("target").rlike(r"^.+\..+$")).distinct()
     both = up.unionByName(up.select(F.col("target").alias("source"), F.col("source").alias("target"))).withColumn("n", F.lit(1).cast("long"))
     edges = links.unionByName(both).where("source != target and source != ''").groupBy("source", "target").agg(F.sum("n").alias("n"))
     total = edges.groupBy("source").agg(F.sum("n").alias("all"))

@@ -290,6 +290,13 @@ def test_url_rules_and_spreading(spark):
     assert (found[7].host, found[7].path) == ("", "")
 
 
+def test_distrust_reaches_deep_subdomains(spark):
+    made = [(1, "http://bad.test/", ""), (2, "http://hub.example/", "<a href='http://bad.test/'>x</a>"), (3, "http://a.b.c.d.hub.example/", "")]
+    pages = spark.createDataFrame(made, "page_id long, url string, html string")
+    found = url_filter.judge_urls(pages, {"bad.test/": "block"}).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block"}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
