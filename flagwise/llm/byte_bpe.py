@@ -1,12 +1,12 @@
-"""Byte-level BPE as a finite-state transducer, built state by state as texts need it.
+"""Byte-level BPE as a finite-state transducer, determinised as texts need it.
 
 In byte-pair encoding, a row of tokens is the encoding of its bytes exactly when every two
 neighbours are the encoding of theirs. Reading a text byte by byte, the encoding of the text so
 far is therefore that of some earlier point plus one token that agrees with the token before it.
-A state holds the points at which a longer token could still begin, and the tokens up to each;
-tokens on which all points agree are emitted at once, so a token leaves after a lookahead of at
-most the longest token. States and their transitions are made when first met and then reused, up
-to a fixed number.
+A state holds the points at which a longer token could still begin, each with its place in the tree
+of tokens and the token before it. A transition gives the token that ends with its byte. Once a
+single point is left, the tokens up to it can't change any more and are emitted. Transitions are
+made when first met and then reused.
 """
 
 from __future__ import annotations
@@ -15,26 +15,30 @@ import base64
 import functools
 import hashlib
 import itertools
-import os
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Pieces that are encoded separately: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States made by one worker. Pieces that lead beyond them are encoded by search.
-MAX_STATES = 10_000
-#: Pairs of tokens and stretches of text remembered by one worker; both begin anew beyond that.
+#: What one worker remembers. States and pairs of tokens begin anew beyond their numbers;
+#: of pieces and stretches of text, twice as many stay at most, the latest used among them.
+MAX_STATES = 300_000
 MAX_PAIRS = 500_000
+MAX_PIECES = 150_000
 MAX_STRETCHES = 200_000
 
+#: Bits that hold a token in a packed number.
+TOKEN_BITS = 20
+TOKEN_MASK = (1 << TOKEN_BITS) - 1
+
 SPACES_BEFORE_SPACE = re.compile(r"\s ")
 #: From a space, or the start, up to the next space that follows anything but white space.
 STRETCH = re.compile(r"\s*[^ ]*(?:(?<=\s) +[^ ]*)*")
@@ -65,127 +69,106 @@ class Transducer:
                     self._token.append(-1)
                 node = child
             self._token[node] = rank
+        self._size = {rank: len(token) for token, rank in ranks.items()}
+        self._agree: dict[int, bool] = {}
+        self._edges: tuple[dict[int, list[tuple[int, int]]], ...] = ({}, {})
+        # The rank at which two tokens merge, for every way to cut a token into two.
+        self._merges = {
+            ranks[token[:cut]] << TOKEN_BITS | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
         self._reset()
 
     def _reset(self) -> None:
-        # A state: the last token emitted (or -1), and for each live point the node reached since then and the tokens up to it.
-        start = (-1, ((0, ()),))
-        self._states = [start]
-        self._ids = {start: 0}
-        self._next: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self._agree: dict[tuple[int, int], bool] = {}
-        self._edges: tuple[dict[int, list[tuple[bytes, int]]], ...] = ({}, {})
+        # A state is the dictionary of its transitions: by byte, the next state and the token that ends here, or its
+        # complement if a single point is left. Its points are under -1, the oldest first: a node of the tree, and
+        # the token before it plus one, or 0, packed into a number.
+        self._start: dict[int, tuple] = {-1: (0,)}
+        self._states: dict[tuple[int, ...], dict[int, tuple]] = {(0,): self._start}
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self._ranks:
             return [self._ranks[piece]]
-        state, out, following = 0, [], self._next
+        if len(self._states) > MAX_STATES:
+            self._reset()
+        state, out, ends = self._start, [], []
         for byte in piece:
-            step = following[state].get(byte)
-            if step is None:
-                if len(self._states) >= MAX_STATES:
-                    return self._search(piece)
-                step = following[state][byte] = self._step(state, byte)
-            state, emitted = step
-            if emitted:
-                out += emitted
-        # The last point is the end of the text.
-        out += self._states[state][1][-1][1]
+            state, token = state.get(byte) or self._step(state, byte)
+            if token < 0:
+                ends.append(~token)
+                out += self._settled(ends)
+                ends = []
+            else:
+                ends.append(token)
+        if ends:
+            out += self._settled(ends)
         return out
 
-    def _search(self, piece: bytes) -> list[int]:
-        """Run the transducer without determinising it: follow one row of tokens, the longest first, and turn back where it ends."""
-        if len(self._agree) > MAX_PAIRS:
-            self._agree.clear()
-        path: list[int] = []
-        before: list[tuple[int, int, list[tuple[int, int]]]] = []
-        dead: set[int] = set()
-        at, last, options = 0, -1, self._tokens_from(piece, 0)
-        while True:
-            while options:
-                end, token = options.pop()
-                if end not in dead and (last < 0 or self._neighbours(last, token)):
-                    break
-            else:
-                dead.add(at)
-                at, last, options = before.pop()
-                path.pop()
-                continue
-            path.append(token)
-            if end == len(piece):
-                return path
-            before.append((at, last, options))
-            at, last, options = end, token, self._tokens_from(piece, end)
-
-    def _tokens_from(self, piece: bytes, at: int) -> list[tuple[int, int]]:
-        """The tokens that stand at a place, as (end, token), the longest last."""
-        found, node, children, tokens = [], 0, self._children, self._token
-        for byte in piece[at:] if at else piece:
-            at += 1
-            node = children[node].get(byte)
-            if node is None:
-                break
-            if tokens[node] >= 0:
-                found.append((at, tokens[node]))
-        return found
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, points = self._states[state]
-        live, ended = [], None
-        for node, path in points:
-            child = self._children[node].get(byte)
+    def _settled(self, ends: list[int]) -> list[int]:
+        """The tokens up to here, read backwards from the token that ends last."""
+        tokens, at = [], len(ends)
+        while at:
+            tokens.append(ends[at - 1])
+            at -= self._size[tokens[-1]]
+        tokens.reverse()
+        return tokens
+
+    def _step(self, state: dict[int, tuple], byte: int) -> tuple[dict[int, tuple], int]:
+        live, ended, agree = [], -1, self._agree
+        for point in state[-1]:
+            child = self._children[point >> TOKEN_BITS].get(byte)
             if child is None:
                 continue
-            token = self._token[child]
-            if token >= 0 and ended is None and self._neighbours(path[-1] if path else last, token):
-                ended = (*path, token)
+            before = point & TOKEN_MASK
+            if ended < 0:
+                token = self._token[child]
+                if token >= 0:
+                    pair = before << TOKEN_BITS | token
+                    if agree[pair] if pair in agree else self._neighbours(before, token):
+                        ended = token
             if self._children[child]:
-                live.append((child, path))
-        if ended is None:
+                live.append(child << TOKEN_BITS | before)
+        if ended < 0:
             raise ValueError("the vocabulary lacks a single byte")
-        live.append((0, ended))
-        shared: tuple[int, ...] = ()
-        if live[0][1] or len(live) == 1:
-            shared = tuple(os.path.commonprefix([path for _, path in live]))
-            if shared:
-                last, live = shared[-1], [(node, path[len(shared) :]) for node, path in live]
-        reached = (last, tuple(live))
-        found = self._ids.get(reached)
-        if found is None:
-            found = self._ids[reached] = len(self._states)
-            self._states.append(reached)
-            self._next.append({})
-        return found, shared
-
-    def _neighbours(self, left: int, right: int) -> bool:
-        """Whether the bytes of two tokens are encoded as these two.
-
-        They aren't when, at some time, the part of ``left`` at the seam and that of ``right`` exist
-        together and merge with each other before either merges with its other neighbour. Of equal
+        live.append(ended + 1)
+        key = tuple(live)
+        reached = self._states.get(key)
+        if reached is None:
+            reached = self._states[key] = {-1: key}
+        step = state[byte] = (reached, ended if len(live) > 1 else ~ended)
+        return step
+
+    def _neighbours(self, before: int, right: int) -> bool:
+        """Whether the bytes of two tokens are encoded as these two; ``before`` is the left one plus one, or 0 for none.
+
+        They aren't when, at some time, the part of the left token at the seam and that of the right one
+        exist together and merge with each other before either merges with its other neighbour. Of equal
         ranks, the merge further left comes first.
         """
-        if left < 0:
-            return True
-        known = self._agree.get((left, right))
-        if known is None:
-            never = 1 << 60
-            known = self._agree[left, right] = not any(
-                self._ranks.get(x + y, never) < min(x_ends, y_ends + 1)
-                for x, x_ends in self._edge(left, 1)
-                for y, y_ends in self._edge(right, 0)
-            )
+        if len(self._agree) > MAX_PAIRS:
+            self._agree.clear()
+        known, merges = True, self._merges
+        if before:
+            starts = self._edge(right, 0)
+            for x, x_ends in self._edge(before - 1, 1):
+                x <<= TOKEN_BITS
+                for y, y_ends in starts:
+                    if x | y in merges and merges[x | y] < x_ends and merges[x | y] <= y_ends:
+                        known = False
+        self._agree[before << TOKEN_BITS | right] = known
         return known
 
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The parts that stand at the start (0) or end (1) of a token while it is merged, and the rank that ends each."""
         edge = self._edges[side].get(token)
         if edge is None:
             text = self._bytes[token]
-            edge = [(text, (1 << 60) - 1)]
+            edge = [(token, 1 << 60)]
             if len(text) > 1:
-                parts = self._halves(text)
-                inner = self._edge(self._ranks[parts[side]], side)
-                edge += [(inner[0][0], token), *inner[1:]]
+                part = self._ranks[self._halves(text)[side]]
+                edge += [(part, token), *self._edge(part, side)[1:]]
             self._edges[side][token] = edge
         return edge
 
@@ -224,11 +207,19 @@ class Utf8Stream:
 
 @functools.cache
 def fast_pattern() -> str:
-    """:data:`SPLIT_PATTERN` for ``re``, which is several times faster: its classes are written out as ranges."""
+    """:data:`SPLIT_PATTERN` for ``re``, which is several times faster: its classes are written out as ranges.
+
+    The classes are those that ``tiktoken`` knows, as versions of Unicode differ in what is a letter.
+    """
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([b]): b for b in range(256)}
 
     def ranges(name: str) -> str:
-        return "".join(f"\\U{ord(run[0][0]):08x}-\\U{ord(run[0][-1]):08x}" for run in regex.finditer(f"{name}+", every))
+        # Only characters of the class are matched and so encoded.
+        probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        codes = np.frombuffer(bytes(probe.encode_ordinary(every)).decode().encode("utf-32-le"), dtype="<u4")
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
+        return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
 
     letter, number, space = ranges(r"\p{L}"), ranges(r"\p{N}"), ranges(r"\s")
     return (
@@ -237,20 +228,21 @@ def fast_pattern() -> str:
 
 
 class _Remembered(dict):
-    """The ids of each stretch of text met before; begins anew when full."""
+    """The ids of each text met before. When it is full, texts not met since it was last full are forgotten."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
+    def __init__(self, encode: Callable[[str], list[int]], most: int) -> None:
         super().__init__()
-        self._transducer = Transducer(ranks)
-        self._split = re.compile(pattern)
+        self._encode, self._most = encode, most
+        self._older: dict[str, list[int]] = {}
 
-    def __missing__(self, stretch: str) -> list[int]:
-        if len(self) >= MAX_STRETCHES:
+    def __missing__(self, text: str) -> list[int]:
+        if len(self) >= self._most:
+            self._older = dict(self)
             self.clear()
-        ids: list[int] = []
-        for piece in self._split.findall(stretch):
-            ids += self._transducer.encode(piece.encode())
-        self[stretch] = ids
+        ids = self._older.get(text)
+        if ids is None:
+            ids = self._encode(text)
+        self[text] = ids
         return ids
 
 
@@ -259,7 +251,16 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._known = _Remembered(ranks, pattern)
+        self._split = re.compile(pattern)
+        transducer = Transducer(ranks)
+        self._pieces = _Remembered(lambda piece: transducer.encode(piece.encode()), MAX_PIECES)
+        self._stretches = _Remembered(self._encode_stretch, MAX_STRETCHES)
+
+    def _encode_stretch(self, stretch: str) -> list[int]:
+        pieces = self._split.findall(stretch)
+        if len(pieces) == 1:
+            return self._pieces[pieces[0]]
+        return list(itertools.chain.from_iterable(map(self._pieces.__getitem__, pieces)))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text.
@@ -271,7 +272,7 @@ class Codec:
         else:
             first, *others = text.split(" ")
             stretches = [first, *map(" ".__add__, others)]
-        return np.fromiter(itertools.chain.from_iterable(map(self._known.__getitem__, stretches)), dtype="<u4")
+        return np.fromiter(itertools.chain.from_iterable(map(self._stretches.__getitem__, stretches)), dtype="<u4")
 
     def decode(self, ids: np.ndarray, chunk: int = 65_536) -> Iterator[str]:
         """The text in chunks."""

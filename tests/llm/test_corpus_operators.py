@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -232,10 +233,15 @@ def test_tokens_equal_a_reference_encoder(docs, rows):
     assert sorted(map(list, (r.token_ids for r in found))) == sorted(wanted.encode_ordinary(r[1] or "") for r in rows)
     assert sorted(r.decoded_sha256 for r in found) == sorted(hashlib.sha256((r[1] or "").encode()).hexdigest() for r in rows)
     rng, keys = random.Random(1), list(ranks)
-    built, searched = byte_bpe.Transducer(ranks), byte_bpe.Transducer(ranks)
+    transducer = byte_bpe.Transducer(ranks)
     for _ in range(1000):
         piece = b"".join(rng.choices(keys, k=4))
-        assert piece in ranks or built.encode(piece) == searched._search(piece) == wanted._encode_single_piece(piece)
+        assert piece in ranks or transducer.encode(piece) == wanted._encode_single_piece(piece)
+    codec = byte_bpe.Codec(ranks, byte_bpe.fast_pattern())
+    every = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    for start in range(0, len(every), 4096):
+        text = "a".join(every[start : start + 4096])
+        assert codec.encode(text).tolist() == wanted.encode_ordinary(text)
 
 
 def test_characters_cut_by_chunks():
