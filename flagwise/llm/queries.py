@@ -11,6 +11,7 @@ from flagwise.llm import (
     byte_bpe,
     exact_dedup,
     html_text,
+    impact_search,
     language_id,
     license_scan,
     mixing,
@@ -18,6 +19,8 @@ from flagwise.llm import (
     quality,
     sharding,
     url_filter,
+    whitening,
+    word_bpe,
 )
 from flagwise.sources.tables import read_table
 
@@ -80,3 +83,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the url of every web page is allowed."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def word_token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Word-level token counts and digests of every document, by default with the vocabulary in ``TOKENIZER_DIR``."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return word_bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary, with_ids=False)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that resemble each benchmark item most."""
+    return impact_search.top_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 main axes of all; ``deviation`` is null where a long can't hold it."""
+    whitened = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
