@@ -110,7 +110,7 @@ def test_words_are_encoded_as_by_the_library(spark):
     rng = random.Random(5)
     texts = [
         None, "", " \n ", "Hello WORLD's  12ab\nẛx <|endoftext|>foo!!! ΑΣ \x1c a\x1cb İstanbul ñ ́á <|endoftext|", "a" * 3000, "ab" * 2000,
-        *("".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(160, 900), rng.randrange(0x4E00, 0x1F700)])) for _ in range(300)) for _ in range(30)),
+        *("".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(160, 900), rng.randrange(0x4E00, 0xD7FF), rng.randrange(0xF900, 0x1F700)])) for _ in range(300)) for _ in range(30)),
         *("".join(rng.choices("aeinorst'. ", k=400)) for _ in range(30)),
     ]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*texts, texts[3]])], "doc_id long, text string, n_tokens int")
