@@ -172,22 +172,27 @@ class OneVsOneModel:
     def vote_columns(self, prefix: str = "_m") -> dict[int, Column]:
         return {c: F.expr(e) for c, e in self.vote_sql(prefix).items()}
 
-    def _winner(self) -> Callable[..., Column]:
-        """A function from the feature columns to the winning class and its votes."""
+    def winners(self, features: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The winning class and its votes of every row; ``features`` holds one array for each feature."""
         classes = np.array(self.classes)
         class_a, class_b = (np.equal.outer(side, classes).astype(np.float32) for side in (self.class_a, self.class_b))
-        weights, intercept = self.weights, self.intercept
+        # Terms are added in the order of the SQL margins, so that both agree to the last bit.
+        margin = np.multiply.outer(features[0], self.weights[:, 0])
+        for k, values in enumerate(features[1:], 1):
+            margin += np.multiply.outer(values, self.weights[:, k])
+        for_b = margin + self.intercept <= 0
+        votes = (~for_b).astype(np.float32) @ class_a + for_b.astype(np.float32) @ class_b
+        # The first of the largest is the lowest class.
+        return classes[votes.argmax(axis=1)], votes.max(axis=1).astype(np.int32)
+
+    def _winner(self) -> Callable[..., Column]:
+        """A function from the feature columns to the winning class and its votes."""
+        model = self
 
         @F.pandas_udf("class long, votes int")
         def winner(*features: pd.Series) -> pd.DataFrame:
-            # Terms are added in the order of the SQL margins, so that both agree to the last bit.
-            margin = np.multiply.outer(features[0].to_numpy(dtype=np.float64), weights[:, 0])
-            for k, values in enumerate(features[1:], 1):
-                margin += np.multiply.outer(values.to_numpy(dtype=np.float64), weights[:, k])
-            for_b = margin + intercept <= 0
-            votes = (~for_b).astype(np.float32) @ class_a + for_b.astype(np.float32) @ class_b
-            # The first of the largest is the lowest class.
-            return pd.DataFrame({"class": classes[votes.argmax(axis=1)], "votes": votes.max(axis=1).astype(np.int32)})
+            classes, votes = model.winners([values.to_numpy(dtype=np.float64) for values in features])
+            return pd.DataFrame({"class": classes, "votes": votes})
 
         return winner
 
