@@ -5,17 +5,19 @@ classifier trained without the row's fold. The sigmoid
 ``P(a | f) = 1 / (1 + exp(A f + B))`` is fitted by Newton's method on the
 smoothed targets of Platt (1999): ``(N_a + 1) / (N_a + 2)`` for rows of
 ``a`` and ``1 / (N_b + 2)`` for rows of ``b``. Every Newton step is one pass
-that sums each pair's gradient and 2x2 Hessian over its rows.
+that sums each pair's gradient and 2x2 Hessian over its rows, on the executors.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from flagwise.models.svm_fit import Problem
+from flagwise.models.svm_fit import Problem, partial_sums, run_pass
+
+log = logging.getLogger("flagwise")
 
 
 def _pair_index(pairs: list[tuple[int, int]]):
@@ -80,10 +82,9 @@ def platt_fit(
                     h = p * (1.0 - p)
                     for col, vals in enumerate((loss, d * f, d, h * f * f, h * f, h)):
                         np.add.at(acc, ps * 6 + col, vals.sum(0))
-            yield pd.DataFrame({"v": [acc.tolist()]})
+            yield partial_sums(acc)
 
-        got = rows.mapInPandas(run, T.StructType([T.StructField("v", T.ArrayType(T.DoubleType()))])).collect()
-        return np.sum([np.asarray(r["v"]) for r in got], axis=0).reshape(n_pairs, 6)
+        return run_pass(rows, run, n_pairs * 6).reshape(n_pairs, 6)
 
     loss = None
     for _ in range(iterations):
@@ -104,6 +105,8 @@ def platt_fit(
         B = B - step[:, 1]
         if np.abs(step).max() < 1e-9:
             break
+    else:
+        log.warning("calibration stopped after %d steps; its last step was %.2g", iterations, np.abs(step).max())
     return A, B
 
 

@@ -80,3 +80,27 @@ def pairwise_coupling(model: OneVsOneModel, df: DataFrame, keep: Sequence[str])
         *keep,
         F.posexplode("_p").alias("_i", "probability"),
     ).select(*keep, F.element_at(class_lits, F.col("_i") + 1).alias("class"), "probability")
+
+
+def predict_with_probabilities(model: OneVsOneModel, df: DataFrame, keep: Sequence[str], width: int) -> DataFrame:
+    """``keep`` columns, ``predicted_class`` by vote, and ``probabilities`` of the classes ``0`` to ``width - 1``.
+
+    Classes that the model never saw have a probability of 0.
+    """
+    if model.prob_a is None:
+        raise ValueError("the model has no sigmoid calibration parameters")
+    classes = np.array(model.classes)
+    pair_a, pair_b = np.searchsorted(classes, model.class_a), np.searchsorted(classes, model.class_b)
+
+    @F.pandas_udf("class long, probabilities array<double>")
+    def scored(*features: pd.Series) -> pd.DataFrame:
+        x = np.stack([values.to_numpy(dtype=np.float64) for values in features], axis=1)
+        found = np.zeros((len(x), width))
+        if len(x):
+            coupled = couple(x @ model.weights.T + model.intercept, pair_a, pair_b, model.prob_a, model.prob_b, len(classes))
+            found[:, classes] = np.maximum(coupled, 0)
+            found /= found.sum(axis=1, keepdims=True)
+        return pd.DataFrame({"class": model.winners(list(x.T))[0], "probabilities": list(found)})
+
+    best = scored(*[F.col(f"`{name}`").cast("double") for name in model.feature_names])
+    return df.select(*keep, best.alias("_s")).select(*keep, F.col("_s.class").alias("predicted_class"), "_s.probabilities")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,12 +14,14 @@ from pyspark.sql import types as T
 from flagwise.functions.schema import FEATURES, LABEL_NAMES
 from flagwise.functions.validation import quarantine_reasons, trainable
 from flagwise.models.calibration import platt_fit
+from flagwise.models.coupling import predict_with_probabilities
 from flagwise.models.kernels import FeatureMap
 from flagwise.models.ovo import OneVsOneModel
+from flagwise.models.store import load_latest_model, publish_model
 from flagwise.models.svm_fit import Problem, fit_problems, observed_classes, pair_problems
 from flagwise.operators import metrics
 from flagwise.operators.splits import split_exact, stratified_folds
-from flagwise.plans.common import SEED, TRAIN_FRACTION, log, valid_indicator_rows, write_text_file
+from flagwise.plans.common import PARTIAL_MODEL, SEED, TRAIN_FRACTION, log, saved_model, valid_indicator_rows, write_text_file
 from flagwise.plans.files import csv_tree_training_rows, file_texts, guard_input_folders, input_folder_status
 from flagwise.plans.registry import gate_reports
 from flagwise.plans.splitting import indicator_split, write_split_folders
@@ -133,15 +137,12 @@ def intervention_workflow(spark: SparkSession, data_dir: str, threshold: float =
     )
 
 
-def svm_probabilities(spark: SparkSession, data_dir: str, c: float = 1.0, folds: int = 5) -> DataFrame:
-    """Platt sigmoid parameters per class pair, fitted on five-fold cross-fitted margins."""
-    valid = valid_indicator_rows(spark, data_dir)
-    folded = stratified_folds(valid.select("row_id", "true_class", *FEATURES), ["row_id"], "true_class", folds, SEED)
-    out_dir = new_work_dir(spark, "calibration")
-    folded.select(F.array(*[F.col(f) for f in FEATURES]).alias("x"), F.col("true_class").alias("cls"), "fold").write.mode(
-        "error"
-    ).parquet(os.path.join(out_dir, "rows"))
-    rows = spark.read.parquet(os.path.join(out_dir, "rows"))
+def calibration_parameters(rows: DataFrame, out_dir: str, c: float = 1.0, folds: int = 5) -> list[tuple[int, int, float, float]]:
+    """``(class_a, class_b, prob_a, prob_b)`` of every pair, fitted on margins of rows that each fit left out."""
+    folded = stratified_folds(rows.select("row_id", "true_class", *FEATURES), ["row_id"], "true_class", folds, SEED)
+    path = os.path.join(out_dir, "calibration-rows")
+    folded.select(F.array(*[F.col(f) for f in FEATURES]).alias("x"), F.col("true_class").alias("cls"), "fold").write.mode("error").parquet(path)
+    rows = rows.sparkSession.read.parquet(path)
     counts = {int(r["cls"]): int(r["n"]) for r in rows.groupBy("cls").agg(F.count(F.lit(1)).alias("n")).collect()}
     classes = sorted(counts)
     if len(classes) < 2:
@@ -150,7 +151,44 @@ def svm_probabilities(spark: SparkSession, data_dir: str, c: float = 1.0, folds:
     problems = [Problem(a, b, c, fold=f) for f in range(folds) for a, b in pairs]
     fit = fit_problems(rows, problems, [FeatureMap("linear")], dim=len(FEATURES), fold_col="fold")
     A, B = platt_fit(rows, pairs, problems, fit.weights, fit.intercept, counts)
-    return spark.createDataFrame(
-        [(a, b, float(pa), float(pb)) for (a, b), pa, pb in zip(pairs, A, B)],
-        "class_a bigint, class_b bigint, prob_a double, prob_b double",
-    )
+    return [(a, b, float(pa), float(pb)) for (a, b), pa, pb in zip(pairs, A, B)]
+
+
+def svm_probabilities(spark: SparkSession, data_dir: str, c: float = 1.0, folds: int = 5) -> DataFrame:
+    """Platt sigmoid parameters per class pair, fitted on five-fold cross-fitted margins."""
+    found = calibration_parameters(valid_indicator_rows(spark, data_dir), new_work_dir(spark, "calibration"), c, folds)
+    return spark.createDataFrame(found, "class_a bigint, class_b bigint, prob_a double, prob_b double")
+
+
+def recommend_probability_job(spark: SparkSession, data_dir: str, model_dir: str | None = None, c: float = 1.0) -> DataFrame:
+    """Train the linear classifier with its calibration, save both, and give the test rows the reloaded model's class probabilities."""
+    train, test, _ = indicator_split(spark, data_dir)
+    model_dir = model_dir or new_work_dir(spark, "probability-models")
+    model, _ = fit_linear_ovo(train, c, model_id="svc-linear-calibrated")
+    found = {(a, b): (pa, pb) for a, b, pa, pb in calibration_parameters(train, new_work_dir(spark, "calibration"), c)}
+    sigmoids = np.array([found[int(a), int(b)] for a, b in zip(model.class_a, model.class_b)])
+    publish_model(spark, replace(model, prob_a=sigmoids[:, 0], prob_b=sigmoids[:, 1]), model_dir)
+    return predict_with_probabilities(load_latest_model(spark, model_dir), test, ["row_id", "true_class"], 1 << len(LABEL_NAMES))
+
+
+def retrain_compare_job(spark: SparkSession, data_dir: str, model_dir: str | None = None, deployed_id: str = PARTIAL_MODEL, c: float = 1.0) -> DataFrame:
+    """Retrain the linear classifier, publish it in ``model_dir``, and compare the model found there with the deployed one on the test rows."""
+    model_dir = model_dir or new_work_dir(spark, "retrained-models")
+    publish_model(spark, fit_linear_ovo(indicator_split(spark, data_dir)[0], c, model_id="svc-linear-retrained")[0], model_dir)
+    return compare_published(spark, data_dir, model_dir, deployed_id)
+
+
+def compare_published(spark: SparkSession, data_dir: str, model_dir: str, deployed_id: str = PARTIAL_MODEL) -> DataFrame:
+    """Predictions of the latest model in ``model_dir`` and of the deployed one for the same test rows; writes ``evaluation.json``."""
+    retrained, deployed = load_latest_model(spark, model_dir), saved_model(spark, data_dir, deployed_id)
+    _, test, _ = indicator_split(spark, data_dir)
+    keep = ["row_id", "true_class"]
+    scored = retrained.predict(test, keep=[*keep, *FEATURES]).withColumnRenamed("predicted_class", "retrained_class").drop("votes")
+    scored = deployed.predict(scored, keep=[*keep, "retrained_class"]).withColumnRenamed("predicted_class", "deployed_class").drop("votes")
+    out_dir = new_work_dir(spark, "retrain-compare")
+    scored.write.mode("error").parquet(os.path.join(out_dir, "scored"))
+    result = spark.read.parquet(os.path.join(out_dir, "scored"))
+    accuracy = metrics.subset_accuracy(result.withColumnRenamed("retrained_class", "predicted_class"))
+    report = accuracy.select(metrics.evaluation_report_json(F.col("accuracy"))).first()[0]
+    write_text_file(spark, os.path.join(out_dir, "evaluation.json"), report)
+    return result
