@@ -4,18 +4,22 @@ A passage is a window of words, half as long again as the template, wherever it
 however its lines are broken. It matches when it holds at least ``threshold`` of the template's
 distinct words, in any order, and all of those that tell licenses apart.
 
-Every window counts, but few are looked at: a text that lacks too many of a template's words as a
-whole has no such window, and a window may as well begin with a word of the template.
+Passages and templates are joined as sets, exactly. The templates' words are ordered by how often
+they occur in the whole corpus. A matching passage lacks only a few of a template's words, so it holds
+one of its few rarest: only places of these words are joined with the templates (prefix filter).
+A place is left when the text has too few of the template's words (length filter), or when too few
+lie near the place or come later in the order (positional filter). The windows around the remaining
+places are then compared in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagwise.llm.scratch import Scratch
 from flagwise.llm.text import ascii_lower
 
 #: Anything but digits, lower-case letters and characters beyond ASCII separates words.
@@ -85,42 +89,48 @@ def find_phrases(joined: Column, phrases: dict[str, str] = PHRASES) -> Column:
     return F.filter(F.array(*found), lambda x: x.isNotNull())
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often inner functions read it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def template_table(spark: SparkSession, templates: list[tuple[str, str]], threshold: float, counts: dict[str, int]) -> DataFrame:
+    """A row for each template and word of its prefix: the words of which a match holds at least one.
 
+    ``counts`` says how often each word occurs in the corpus. ``later`` counts the template's words from this one on.
+    """
+    rows = []
+    for number, (label, wording) in enumerate(templates):
+        own = sorted(set(wording.split()), key=lambda w: (counts.get(w, 0), w))
+        need = max(1, math.ceil(threshold * len(own) - 1e-9))
+        names = [w for w in own if w in NAMES]
+        span = math.ceil(1.5 * len(wording.split()))
+        rows += [(own[i], number, label, own, names, need, span, len(own) - i) for i in range(len(own) - need + 1)]
+    return spark.createDataFrame(rows, "word string, template int, label string, own array<string>, names array<string>, need int, span int, later int")
 
-def match_templates(words: Column, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> Column:
-    """The templates that a text's words match: ``label`` and ``containment``, that of the best window."""
-    known = []
-    for label, wording in templates:
-        own = sorted(set(wording.split()))
-        known.append(
-            F.struct(
-                F.lit(label).alias("label"),
-                F.array(*map(F.lit, own)).alias("words"),
-                F.array(*[F.lit(w) for w in own if w in NAMES]).cast("array<string>").alias("names"),
-                F.lit(max(1, math.ceil(threshold * len(own) - 1e-9))).alias("need"),
-                F.lit(math.ceil(1.5 * len(wording.split()))).alias("span"),
-            )
-        )
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, wording in templates for w in wording.split()})])
 
-    def shared(template: Column, held: Column) -> Column:
-        """How many of the template's words are held; null if too few, or if a name is missing."""
-        n = F.size(F.array_intersect(template["words"], held))
-        return F.when((n >= template["need"]) & (F.size(F.array_except(template["names"], held)) == 0), n)
+def match_templates(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
+    """The templates that each text holds: ``row``, ``label`` and ``containment``, that of the best window.
 
-    def best(template: Column, text: Column) -> Column:
-        window = lambda word, at: F.when(F.array_contains(template["words"], word), shared(template, F.slice(text, at + 1, template["span"])))
-        return F.array_max(F.transform(text, window))
+    ``texts`` has ``row``, which tells texts apart, and ``hits``: the places ``at`` and words ``word`` of
+    all of the templates' words, in order. It is read twice.
+    """
+    counts = texts.select(F.explode("hits.word").alias("word")).groupBy("word").count()
+    # At most one row for each word of the templates.
+    table = template_table(texts.sparkSession, templates, threshold, {r["word"]: r["count"] for r in counts.collect()})
+    places = texts.select("row", "hits", F.posexplode("hits").alias("index", "hit"))
+    found = places.join(F.broadcast(table), F.col("hit.word") == F.col("word")).where((F.size("hits") >= F.col("need")) & (F.col("later") >= F.col("need")))
+    # A window holds no more hits than words, so those near a place are near it in the list, too.
+    first = F.greatest(F.col("index") - F.col("span") + 2, F.lit(1))
+    near = F.filter(
+        F.slice("hits", first, 2 * F.col("span")), lambda h: F.array_contains("own", h["word"]) & (F.abs(h["at"] - F.col("hit.at")) < F.col("span"))
+    )
+    found = found.select("row", "label", "template", "own", "names", "need", "span", "hit", near.alias("near")).where(F.size("near") >= F.col("need"))
 
-    def matches(text: Column) -> Column:
-        possible = _once(F.array_intersect(vocabulary, text), lambda held: F.filter(F.array(*known), lambda t: shared(t, held).isNotNull()))
-        found = F.transform(possible, lambda t: F.struct(t["label"].alias("label"), (best(t, text) / F.size(t["words"])).alias("containment")))
-        return F.filter(found, lambda m: m["containment"].isNotNull())
+    def shared(start: Column) -> Column:
+        """How many of the template's words a window holds; null if too few, or if a name is missing."""
+        held = F.array_distinct(F.transform(F.filter("near", lambda h: (h["at"] >= start) & (h["at"] < start + F.col("span"))), lambda h: h["word"]))
+        return F.when((F.size(held) >= F.col("need")) & (F.size(F.array_except("names", held)) == 0), F.size(held))
 
-    return _once(words, matches)
+    # A window may as well begin with a word of the template.
+    best = F.array_max(F.transform("near", lambda h: shared(h["at"])))
+    scored = found.select("row", "label", (best / F.size("own")).alias("containment")).where("containment is not null")
+    return scored.groupBy("row", "label").agg(F.max("containment").alias("containment"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
@@ -134,16 +144,23 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A null or empty text has no words and no labels. Repeated rows each get the same result. Other
     columns are ignored; an empty table gives an empty result.
     """
-    joined = docs.select(F.col(id_col).alias("doc_id"), _joined(ascii_lower(text_col)).alias("joined"))
-    found = joined.select(
+    scratch = Scratch(docs.sparkSession, "license-scan")
+    templates = options.get("templates", TEMPLATES)
+    vocabulary = sorted({w for _, wording in templates for w in wording.split()})
+    words = F.transform(F.split(F.trim("joined"), "  "), lambda w, i: F.struct(i.alias("at"), w.alias("word")))
+    joined = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), _joined(ascii_lower(text_col)).alias("joined"))
+    texts = joined.select(
+        "row",
         "doc_id",
         _n_words(F.col("joined")).alias("n_words"),
         find_phrases(F.col("joined")).alias("places"),
-        match_templates(F.split(F.trim("joined"), "  "), **options).alias("matches"),
+        F.filter(words, lambda w: w["word"].isin(vocabulary)).alias("hits"),
     )
+    texts = scratch.save(texts, "texts")
+    matches = match_templates(texts, **options).groupBy("row").agg(F.collect_set("label").alias("found"), F.max("containment").alias("best"))
     labels = F.transform("places", lambda p: p["label"])
-    every = F.array_sort(F.array_distinct(F.concat(labels, F.transform("matches", lambda m: m["label"]))))
-    return found.select(
+    every = F.array_sort(F.array_distinct(F.concat(labels, F.coalesce("found", F.array().cast("array<string>")))))
+    return texts.drop("hits").join(matches, "row", "left").select(
         "doc_id",
         "n_words",
         F.aggregate("places", F.lit(0).cast("long"), lambda n, p: n + p["n"]).alias("n_base"),
@@ -151,5 +168,5 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_max(F.transform("places", lambda p: p["last"])).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("base_labels"),
         F.array_join(every, ",").alias("labels"),
-        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0))).alias("score"),
+        F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
     )

@@ -2,8 +2,9 @@
 
 Trust starts at hosts with allowed pages and follows links to the hosts they point to. Distrust
 starts at hosts with blocked pages and runs against the links, to the hosts that point there. Both
-are personalised PageRanks over host edges. A host is linked with the hosts its pages point to, and
-with its parent domain both ways.
+are personalised PageRanks over host edges. A host is linked with the hosts its pages point to.
+Trust also passes between a host and its parent domain, both ways. Distrust only passes from a domain
+down to its subdomains: one bad host says nothing about others below the same domain.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 
 DAMPING = 0.85
 STEPS = 12
-#: A host is blocked when its distrust is more than this many times its trust.
+#: A host is blocked when its distrust is more than this many times its trust,
 DISTRUST_LIMIT = 1.0
+#: and more than this share of what a host with blocked pages starts with, on average.
+LEAST_DISTRUST = 0.05
 
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -42,7 +45,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
 
 
 def host_edges(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Distinct edges between hosts: ``source``, ``target`` and ``weight``, the share of the source's links."""
+    """Distinct edges between hosts for trust (``kind`` allow) and distrust (block).
+
+    Columns: ``kind``, ``source``, ``target`` and ``weight``, the share of the source's edges of this kind.
+    """
     linked = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all(html_col, F.lit(LINK), F.lit(1)))).alias("target"))
     links = linked.groupBy(F.col("host").alias("source"), F.lower("target").alias("target")).agg(F.count("*").alias("n"))
     hosts = pages.select("host").where("host != ''").distinct()
@@ -53,10 +59,14 @@ def host_edges(pages: DataFrame, html_col: str = "html") -> DataFrame:
     # Longer names than 253 characters are no hosts.
     up = hosts.select(F.explode(F.when((F.size(labels) > 2) & (F.length("host") <= 253), steps)).alias("step")).select("step.*")
     up = up.where(F.col("target").rlike(r"^.+\..+$")).distinct()
-    both = up.unionByName(up.select(F.col("target").alias("source"), F.col("source").alias("target"))).withColumn("n", F.lit(1).cast("long"))
-    edges = links.unionByName(both).where("source != target and source != ''").groupBy("source", "target").agg(F.sum("n").alias("n"))
-    total = edges.groupBy("source").agg(F.sum("n").alias("all"))
-    return edges.join(total, "source").select("source", "target", (F.col("n") / F.col("all")).alias("weight"))
+    up = up.withColumn("n", F.lit(1).cast("long"))
+    turned = lambda edges: edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
+    down = turned(up)
+    allow = links.unionByName(up).unionByName(down).withColumn("kind", F.lit("allow"))
+    block = turned(links).unionByName(down).withColumn("kind", F.lit("block"))
+    edges = allow.unionByName(block).where("source != target and source != '' and target != ''").groupBy("kind", "source", "target").agg(F.sum("n").alias("n"))
+    total = edges.groupBy("kind", "source").agg(F.sum("n").alias("all"))
+    return edges.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("n") / F.col("all")).alias("weight"))
 
 
 def spread(edges: DataFrame, seeds: DataFrame, scratch: Scratch, steps: int = STEPS) -> DataFrame:
@@ -80,7 +90,7 @@ def spread(edges: DataFrame, seeds: DataFrame, scratch: Scratch, steps: int = ST
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every page.
 
-    The longest rule that fits decides; else the ranks of the host do. Hosts that neither trust nor distrust
+    The longest rule that fits decides; else the ranks of the host do. Hosts that hardly any distrust
     reaches are allowed, and so is a null url or one without ``://``. Repeated rows are judged alike; a null
     page has no links; other columns are ignored; an empty table gives an empty result.
     """
@@ -92,18 +102,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, url_col: str = "
     for rule, says in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(says)).otherwise(verdict)
 
-    edges = host_edges(parted)
-    reverse = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    whole = reverse.groupBy("source").agg(F.sum("weight").alias("all"))
-    reverse = reverse.join(whole, "source").select("source", "target", (F.col("weight") / F.col("all")).alias("weight"))
-    edges = scratch.save(edges.withColumn("kind", F.lit("allow")).unionByName(reverse.withColumn("kind", F.lit("block"))), "edges")
+    edges = scratch.save(host_edges(parted), "edges")
     seeds = judged.withColumn("kind", verdict).where("kind is not null and host != ''").groupBy("kind", "host").agg(F.count("*").alias("n"))
     total = seeds.groupBy("kind").agg(F.sum("n").alias("all"))
     seeds = scratch.save(seeds.join(total, "kind").select("kind", "host", (F.col("n") / F.col("all")).alias("seed")), "seeds")
     ranks = spread(edges, seeds, scratch).groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(name) for kind, name in (("allow", "trust"), ("block", "distrust"))]
     )
-    bad = F.coalesce(F.col("distrust") > DISTRUST_LIMIT * F.col("trust"), F.lit(False))
+    blocked_hosts = seeds.where("kind = 'block'").count()
+    least = LEAST_DISTRUST * (1 - DAMPING) / max(1, blocked_hosts)
+    bad = F.coalesce(F.col("distrust") > F.greatest(DISTRUST_LIMIT * F.col("trust"), F.lit(least)), F.lit(False))
     return judged.join(ranks, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce(verdict, F.when(bad, "block").otherwise("allow")).alias("verdict"), "trust", "distrust"
     )

@@ -179,6 +179,35 @@ def test_license_notices_across_lines(spark):
     assert [r.labels for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()] == list(made.values())
 
 
+def test_license_windows_match_brute_force(spark):
+    # Random mixtures of notice words, so that many windows just reach the threshold or just miss it.
+    rng = random.Random(11)
+    templates = [*license_scan.TEMPLATES[:9], ("short", "all rights reserved")]
+    made = []
+    for _ in range(150):
+        words = []
+        for _ in range(rng.randint(1, 5)):
+            own = rng.choice(templates)[1].split()
+            rng.shuffle(own)
+            words += [*rng.choices(["x", "y", "the", "license"], k=rng.choice([0, 3, 60])), *own[: rng.randint(len(own) * 3 // 4, len(own))]]
+        made.append(" ".join(words))
+
+    def best(words, wording):
+        own, span = set(wording.split()), -(-3 * len(wording.split()) // 2)
+        names = own & license_scan.NAMES
+        held = [own & set(words[i : i + span]) for i in range(len(words))]
+        return max((len(h) / len(own) for h in held if len(h) >= 0.85 * len(own) - 1e-9 and names <= h), default=0)
+
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(3)
+    for r in license_scan.scan_licenses(docs, templates=templates).collect():
+        scores = {}
+        for label, wording in templates:
+            scores[label] = max(scores.get(label, 0), best(made[r.doc_id].split(), wording))
+        wanted = {label for label, score in scores.items() if score}
+        assert set(r.labels.split(",")) - {""} == wanted | (set(r.base_labels.split(",")) - {""})
+        assert r.score == (1 if r.n_base else pytest.approx(max(scores.values())))
+
+
 def test_shards_are_even_and_gapless(spark):
     made = [(i, "x" * (i % 97) if i % 3 else "same text") for i in range(3000)]
     found = sharding.shard_by_bytes(spark.createDataFrame(made, "doc_id long, text string"), 7).collect()
@@ -303,6 +332,30 @@ def test_distrust_reaches_deep_subdomains(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block"}
 
 
+def test_distrust_spares_neighbours(spark):
+    made = [(1, "http://bad.co.test/", ""), (2, "http://shop.co.test/", ""), (3, "http://www.bad.co.test/", ""), (4, "http://co.test/", None), (4, "http://co.test/", None)]
+    pages = spark.createDataFrame([(*r, "x") for r in made], "page_id long, url string, html string, host string")
+    found = url_filter.judge_urls(pages, {"bad.co.test/": "block"}).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
+def test_ranks_match_brute_force(spark):
+    rng = random.Random(2)
+    links = {(f"h{rng.randrange(12)}.test", f"h{rng.randrange(12)}.test") for _ in range(40)}
+    links = {(a, b) for a, b in links if a != b}
+    pages = [(i, f"http://{a}/", f"<a href='//{b}/x'>x</a>") for i, (a, b) in enumerate(sorted(links))]
+    found = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), {"h1.test/": "allow", "h2.test/": "block"})
+    got = {r.host: (r.trust or 0, r.distrust or 0) for r in found.collect()}
+    for side, seed, edges in ((0, "h1.test", links), (1, "h2.test", {(b, a) for a, b in links})):
+        rank = {seed: 1.0}
+        for _ in range(url_filter.STEPS):
+            after = Counter({seed: 0.15})
+            for a, b in edges:
+                after[b] += 0.85 * rank.get(a, 0) / sum(x == a for x, _ in edges)
+            rank = after
+        assert all(ranks[side] == pytest.approx(rank.get(host, 0)) for host, ranks in got.items())
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
