@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagwise.llm.scratch import Scratch
@@ -89,7 +89,7 @@ def find_phrases(joined: Column, phrases: dict[str, str] = PHRASES) -> Column:
     return F.filter(F.array(*found), lambda x: x.isNotNull())
 
 
-def template_table(spark: SparkSession, templates: list[tuple[str, str]], threshold: float, counts: dict[str, int]) -> DataFrame:
+def template_rows(templates: list[tuple[str, str]], threshold: float, counts: dict[str, int]) -> list[tuple]:
     """A row for each template and word of its prefix: the words of which a match holds at least one.
 
     ``counts`` says how often each word occurs in the corpus. ``later`` counts the template's words from this one on.
@@ -101,7 +101,7 @@ def template_table(spark: SparkSession, templates: list[tuple[str, str]], thresh
         names = [w for w in own if w in NAMES]
         span = math.ceil(1.5 * len(wording.split()))
         rows += [(own[i], number, label, own, names, need, span, len(own) - i) for i in range(len(own) - need + 1)]
-    return spark.createDataFrame(rows, "word string, template int, label string, own array<string>, names array<string>, need int, span int, later int")
+    return rows
 
 
 def match_templates(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -112,8 +112,13 @@ def match_templates(texts: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     """
     counts = texts.select(F.explode("hits.word").alias("word")).groupBy("word").count()
     # At most one row for each word of the templates.
-    table = template_table(texts.sparkSession, templates, threshold, {r["word"]: r["count"] for r in counts.collect()})
-    places = texts.select("row", "hits", F.posexplode("hits").alias("index", "hit"))
+    rows = template_rows(templates, threshold, {r["word"]: r["count"] for r in counts.collect()})
+    table = texts.sparkSession.createDataFrame(
+        rows, "word string, template int, label string, own array<string>, names array<string>, need int, span int, later int"
+    )
+    numbered = F.transform("hits", lambda h, i: F.struct(i.alias("index"), h.alias("hit")))
+    rare = F.filter(numbered, lambda p: p["hit"]["word"].isin(sorted({r[0] for r in rows})))
+    places = texts.select("row", "hits", F.explode(rare).alias("place")).select("row", "hits", "place.*")
     found = places.join(F.broadcast(table), F.col("hit.word") == F.col("word")).where((F.size("hits") >= F.col("need")) & (F.col("later") >= F.col("need")))
     # A window holds no more hits than words, so those near a place are near it in the list, too.
     first = F.greatest(F.col("index") - F.col("span") + 2, F.lit(1))
