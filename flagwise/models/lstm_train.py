@@ -8,9 +8,11 @@ while training only. Backpropagation through time is written out in NumPy.
 As for the dense regressor, each epoch deals rows to a fixed number of
 shards by a seeded per-epoch hash; each shard runs mini-batch Adam from the
 current weights and moments on rows that stream through; the driver averages
-weights and moments by row count. The same pass first measures the incoming
-weights (without dropout) on the shard's train and test rows, so every epoch
-is one pass over the data. One shard is exactly sequential training.
+weights and moments by row count. A mini-batch is dealt to the shards, each
+stepping on its part of it, so an epoch has as many steps as with one shard.
+The same pass first measures the incoming weights (without dropout) on the
+shard's train and test rows, so every epoch is one pass over the data. One
+shard is exactly sequential training.
 """
 
 from __future__ import annotations
@@ -26,9 +28,8 @@ from pyspark.sql import functions as F
 from flagwise.models.mlp_train import dealt
 from flagwise.models.networks import lstm_forward
 
-#: Shards that train side by side, whatever the number of rows. Each takes fewer steps than one shard would,
-#: so small tables need one; for large tables, pass more.
-SHARDS = 1
+#: Shards that train side by side, whatever the number of rows.
+SHARDS = 4
 
 
 def init_lstm(n_in: int, hidden: int, layers: int, dense: int, classes: int, seed: int) -> dict[str, np.ndarray]:
@@ -167,7 +168,11 @@ def train_lstm(
     key: str = "sample_id",
     shards: int = SHARDS,
 ):
-    """Train on ``split == 'train'`` rows (``x``, ``y`` in 0..K-1); returns (params, history)."""
+    """Train on ``split == 'train'`` rows (``x``, ``y`` in 0..K-1); returns (params, history).
+
+    ``batch`` rows make one step over all shards together.
+    """
+    share = max(1, batch // shards)
     data = rows.select(key, "split", "x", "y").cache()
     first = data.select(F.size(F.element_at("x", 1)).alias("f")).first()
     classes = int(data.agg(F.max("y")).first()[0]) + 1
@@ -203,10 +208,10 @@ def train_lstm(
             t, rng, xt, yt = t0, None, None, None
 
             def steps(full):
-                for s in range(0, full, batch):
-                    _, grads = loss_and_grads(p, xt[s : s + batch], yt[s : s + batch], rng, dropout)
-                    adam_step(p, grads, mm, vv, t + s // batch + 1, rate)
-                return t + -(-full // batch)
+                for s in range(0, full, share):
+                    _, grads = loss_and_grads(p, xt[s : s + share], yt[s : s + share], rng, dropout)
+                    adam_step(p, grads, mm, vv, t + s // share + 1, rate)
+                return t + -(-full // share)
 
             for pdf in parts:
                 if pdf.empty:
@@ -227,7 +232,7 @@ def train_lstm(
                         rng, xt, yt = np.random.default_rng([seed, epoch, int(pdf["_shard"].iloc[0])]), x[:0], y[:0]
                     tr = split == "train"
                     xt, yt = np.concatenate([xt, x[tr]]), np.concatenate([yt, y[tr]])
-                    full = len(yt) - len(yt) % batch
+                    full = len(yt) - len(yt) % share
                     t = steps(full)
                     # Rows that don't fill a batch wait for the next part.
                     xt, yt = xt[full:], yt[full:]

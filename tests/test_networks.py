@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from flagwise.models.lstm_train import init_lstm, loss_and_grads
+from flagwise.models.lstm_train import init_lstm, loss_and_grads, train_lstm
 from flagwise.models.mlp_train import dealt, forward, init_params, sgd_step, to_original_units
 from flagwise.models.networks import lstm_forward, mlp_forward
 from flagwise.plans import networks
@@ -89,3 +90,10 @@ def test_rows_are_dealt_to_every_shard_once(spark):
     placed = dealt(rows, 4, 42, 1, "row_id").selectExpr("row_id", "_shard", "spark_partition_id() as part").collect()
     assert sorted(r.row_id for r in placed) == list(range(1000))
     assert all(r["_shard"] == r.part for r in placed) and {r.part for r in placed} == {0, 1, 2, 3}
+
+
+def test_lstm_learns_on_four_shards(spark, data_root):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "sequence_samples.parquet"))
+    rows = rows.where(~F.exists(F.flatten("x"), F.isnan))
+    _, history = train_lstm(rows, shards=4)
+    assert history[-1]["test_accuracy"] >= 85 and history[-1]["test_loss"] < history[0]["test_loss"]
