@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: Comments, elements whose content is no markup, tags and declarations.
+#: Attributes up to the end of a tag. No part of this is read twice, so broken markup takes linear time too.
+ATTRIBUTES = r"""((?:"[^"]*"|'[^']*'|[^<>])*+)"""
+#: Comments, elements whose content is no markup, tags and declarations. A tag without an end stops before the next one.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b" + ATTRIBUTES + r">.*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-z][^\s/<>]*+)" + ATTRIBUTES + r"(>?)|<[!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -80,16 +82,16 @@ def _read(page: str) -> tuple[_Node, list[_Node]]:
                 return
 
     for found in MARKUP.finditer(page):
-        tag = (found[3] or "").lower()
+        tag = found[4].lower() if found[6] else ""
         before = page[at : found.start()]
-        if here.tag == "head" and (before.strip() or (tag and not found[2] and tag not in HEAD_CONTENT)):
+        if here.tag == "head" and (before.strip() or (tag and not found[3] and tag not in HEAD_CONTENT)):
             close(here)
         if before:
             here.parts.append(before)
         at = found.end()
         if not tag or tag in ("html", "body"):
             continue
-        if found[2]:
+        if found[3]:
             if open_tags.get(tag):
                 node = here
                 # An inline end tag doesn't reach beyond its block.
@@ -111,7 +113,7 @@ def _read(page: str) -> tuple[_Node, list[_Node]]:
             if tag in ENDED_BY.get(node.tag, ()):
                 close(node)
         inside = bool(open_tags.get("article") or open_tags.get("main"))
-        node = _Node(tag, here, _is_boilerplate(tag, found[4], inside))
+        node = _Node(tag, here, _is_boilerplate(tag, found[5], inside))
         here.children.append(node)
         here.parts.append(node)
         nodes.append(node)

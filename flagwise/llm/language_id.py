@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-#: The model is fitted on about this many labelled documents at most, chosen by a hash of their text.
+#: The model is fitted on about this many labelled documents at most, chosen by a hash of their text. Languages
+#: share this number evenly, and what a rare one leaves over goes to the others.
 TRAIN_DOCS = 20_000
 #: The most frequent words, and the most frequent letter sequences of each length, kept for a language.
 KEPT_WORDS = 5_000
@@ -28,15 +29,25 @@ UNKNOWN = "und"
 MAX_REMEMBERED = 200_000
 
 
+def sampling_rates(documents: dict[str, int], most: int) -> dict[str, float]:
+    """Each language's share of documents to take, so that about ``most`` are taken in all and rare languages stay whole."""
+    rates, left = {}, most
+    for done, (lang, n) in enumerate(sorted(documents.items(), key=lambda item: item[1])):
+        rates[lang] = min(1.0, left / (len(documents) - done) / n)
+        left -= rates[lang] * n
+    return rates
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", train_docs: int = TRAIN_DOCS) -> pd.DataFrame:
     """Count words and letter sequences per language; rows: ``lang``, ``kind`` (0: word, n: of n letters), ``gram``, ``n``, ``total``.
 
     The result has at most ``KEPT_WORDS`` + ``LONGEST_GRAM`` * ``KEPT_GRAMS`` rows for each language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    known = rows.count()
-    if known > train_docs:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * train_docs / known))
+    rates = sampling_rates({r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}, train_docs)
+    if any(rate < 1 for rate in rates.values()):
+        rate = F.create_map(*[F.lit(part) for pair in rates.items() for part in pair])[F.col("lang")]
+        rows = rows.where((rate >= 1) | (F.xxhash64("text") / 2.0**64 + 0.5 < rate))
     words = (
         rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("gram"))
         .groupBy("lang", "gram")

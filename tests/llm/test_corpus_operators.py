@@ -7,6 +7,7 @@ import os
 import random
 import re
 import sys
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -365,3 +366,30 @@ def test_empty_tables(docs, spark):
         url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<script ", "<!", '<a "', "<div class='", "<p"])
+def test_broken_markup_takes_linear_time(unit):
+    page = "<p>Some text.</p>" + unit * (1_000_000 // len(unit))
+    start = time.process_time()
+    assert html_text.main_text(page).startswith("Some text.")
+    assert time.process_time() - start < 10
+
+
+def test_unclosed_tags_end_at_the_next():
+    page = "<article><p>One <b two</p><p title='a > b'>Three</p><p>4 < 5</p></article>"
+    assert html_text.main_text(page) == "One\nThree\n4 < 5"
+
+
+def test_rare_languages_are_sampled_whole():
+    rates = language_id.sampling_rates({"en": 10**12, "fr": 50_000, "ga": 300}, 20_000)
+    assert rates["ga"] == 1 and rates["fr"] * 50_000 == pytest.approx(9_850) and rates["en"] * 10**12 == pytest.approx(9_850)
+    assert language_id.sampling_rates({"en": 5, "fr": 5}, 10) == {"en": 1, "fr": 1}
+
+
+def test_a_rare_language_is_learnt_from_a_small_sample(spark):
+    # Made-up sentences, numbered so that no two are equal.
+    texts = [(f"the weather is good today number {i}", "en") for i in range(3000)] + [(f"tá an aimsir go maith inniu uimhir {i}", "ga") for i in range(20)]
+    model = language_id.fit(spark.createDataFrame(texts, "text string, lang string"), train_docs=100)
+    assert language_id.Scorer(model).predict("tá sé go maith")[0] == "ga"
+    assert model[(model.kind == 0) & (model.gram == "weather")]["n"].iloc[0] < 150
