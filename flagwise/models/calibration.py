@@ -10,12 +10,13 @@ that sums each pair's gradient and 2x2 Hessian over its rows, on the executors.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from flagwise.models.svm_fit import Problem, partial_sums, run_pass
+from flagwise.models.svm_fit import Problem, feature_matrix, partial_sums, run_pass
 
 log = logging.getLogger("flagwise")
 
@@ -58,20 +59,16 @@ def platt_fit(
     def stats(A_, B_):
         def run(batches):
             acc = np.zeros(n_pairs * 6)
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x = np.stack(pdf["x"].to_numpy()).astype(float)
-                cls = pdf["cls"].to_numpy().astype(np.int64)
-                fold = pdf["fold"].to_numpy().astype(np.int64)
-                for k in np.unique(cls):
-                    if int(k) not in index:
+            for batch in batches:
+                x = feature_matrix(batch)
+                cls, fold = batch.column("cls").to_numpy(), batch.column("fold").to_numpy()
+                for k, f_out in itertools.product(np.unique(cls), folds):
+                    rows_k = (cls == k) & (fold == f_out)
+                    if int(k) not in index or not rows_k.any():
                         continue
                     ps, signs = index[int(k)]
-                    rows_k = cls == k
-                    xk, fk = x[rows_k], fold[rows_k]
-                    js = lookup[ps][:, fk].T  # rows x pairs: model trained without the row's fold
-                    f = np.einsum("ri,rpi->rp", xk, weights[js]) + intercept[js]
+                    js = lookup[ps, f_out]  # the models trained without the rows' fold
+                    f = x[rows_k] @ weights[js].T + intercept[js]
                     t = np.where(signs > 0, t_pos[ps], t_neg[ps])[None, :]
                     z = f * A_[ps][None, :] + B_[ps][None, :]
                     p = np.where(z >= 0, np.exp(-z) / (1.0 + np.exp(-z)), 1.0 / (1.0 + np.exp(z)))
@@ -91,7 +88,8 @@ def platt_fit(
         s = stats(A, B)
         loss_now = s[:, 0]
         if loss is not None:
-            worse = loss_now > loss + 1e-12
+            # A sum over many rows is only known up to rounding.
+            worse = loss_now > loss + 1e-12 * (1.0 + loss)
             if worse.any():
                 # Back off the pairs whose loss rose and retry them.
                 A[worse] = (A[worse] + prev_A[worse]) / 2

@@ -18,7 +18,7 @@ from flagwise.models.coupling import predict_with_probabilities
 from flagwise.models.kernels import FeatureMap
 from flagwise.models.ovo import OneVsOneModel
 from flagwise.models.store import load_latest_model, publish_model
-from flagwise.models.svm_fit import Problem, fit_problems, observed_classes, pair_problems
+from flagwise.models.svm_fit import Problem, fit_cached, fit_problems, observed_classes, pair_problems, training_rows
 from flagwise.operators import metrics
 from flagwise.operators.splits import split_exact, stratified_folds
 from flagwise.plans.common import PARTIAL_MODEL, SEED, TRAIN_FRACTION, log, saved_model, valid_indicator_rows, write_text_file
@@ -149,8 +149,9 @@ def calibration_parameters(rows: DataFrame, out_dir: str, c: float = 1.0, folds:
         raise TooFewClassesError("calibration needs at least two classes")
     pairs = [(a, b) for i, a in enumerate(classes) for b in classes[i + 1 :]]
     problems = [Problem(a, b, c, fold=f) for f in range(folds) for a, b in pairs]
-    fit = fit_problems(rows, problems, [FeatureMap("linear")], dim=len(FEATURES), fold_col="fold")
-    A, B = platt_fit(rows, pairs, problems, fit.weights, fit.intercept, counts)
+    with training_rows(rows, fold_col="fold") as data:
+        fit = fit_cached(data, problems, [FeatureMap("linear")], dim=len(FEATURES))
+        A, B = platt_fit(data.rows, pairs, problems, fit.weights, fit.intercept, counts)
     return [(a, b, float(pa), float(pb)) for (a, b), pa, pb in zip(pairs, A, B)]
 
 

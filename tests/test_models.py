@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flagwise.models.coupling import couple
 from flagwise.models.kernels import nystrom, poly_monomials
 from flagwise.models.ovo import ModelNotFoundError, OneVsOneModel
-from flagwise.models.svm_fit import Problem, fit_problems
+from flagwise.models.svm_fit import Problem, fit_cached, fit_problems, training_rows
 from flagwise.models.kernels import FeatureMap
 
 
@@ -141,3 +141,15 @@ def test_pair_fit_reaches_hinge_minimum(spark):
         ww = ww - 1e-3 / np.sqrt(it + 1) * g
         best = min(best, obj(ww))
     assert obj(w) <= best * 1.01
+
+
+def test_pair_fit_that_starts_from_a_sample_reaches_the_minimum_over_all_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 2))
+    y = (x[:, 0] - x[:, 1] + rng.normal(scale=0.8, size=3000) > 0).astype(int)
+    df = spark.createDataFrame([([float(a), float(b)], int(c)) for (a, b), c in zip(x, y)], "x array<double>, cls long")
+    whole = fit_problems(df, [Problem(0, 1)], [FeatureMap("linear")], dim=2)
+    with training_rows(df, pilot_rows=300) as data:
+        assert 200 < data.pilot.count() < 400 and data.rows.count() == 3000
+        sampled = fit_cached(data, [Problem(0, 1)], [FeatureMap("linear")], dim=2)
+    assert np.isclose(sampled.objective[0], whole.objective[0], rtol=1e-4)
