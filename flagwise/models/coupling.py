@@ -7,8 +7,8 @@ That is the quadratic form ``p' Q p`` with ``Q_aa = sum_b r_ba^2`` and
 ``Q_ab = -r_ba r_ab``; its minimiser solves the bordered linear system
 ``[[Q, 1], [1', 0]] [p; mu] = [0; 1]``.
 
-The margins are computed by column expressions; only the small per-row
-linear solve runs in NumPy, batched over an Arrow batch of rows.
+Only the features reach Python. Margins and the small linear solve of each row
+run in NumPy, for a few hundred rows at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from flagwise.models.ovo import OneVsOneModel
 
 CLIP = 1e-7
+SLICE = 512
 
 
 def couple(margins: np.ndarray, pair_a: np.ndarray, pair_b: np.ndarray, A: np.ndarray, B: np.ndarray, k: int) -> np.ndarray:
@@ -65,17 +66,15 @@ def pairwise_coupling(model: OneVsOneModel, df: DataFrame, keep: Sequence[str])
     k = len(classes)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def probabilities(m: pd.Series) -> pd.Series:
-        if len(m) == 0:
-            return pd.Series([], dtype=object)
-        mat = np.stack(m.to_numpy())
-        probs = couple(mat, pair_a, pair_b, A, B, k)
-        return pd.Series(list(probs))
-
-    scored = model.with_margins(df.select(*dict.fromkeys(list(keep) + model.feature_names)))
-    margins = F.array(*[F.col(f"_m{p}") for p in range(model.n_pairs)])
+    def probabilities(*features: pd.Series) -> pd.Series:
+        x = np.stack([values.to_numpy(dtype=np.float64) for values in features], axis=1)
+        # A few rows at a time: each needs a matrix of classes x classes and all its pairs' margins.
+        parts = (x[start : start + SLICE] @ model.weights.T + model.intercept for start in range(0, len(x), SLICE))
+        return pd.Series([row for part in parts for row in couple(part, pair_a, pair_b, A, B, k)], dtype=object)
+
+    model.check_input(df)
     class_lits = F.array(*[F.lit(int(c)).cast("bigint") for c in classes])
-    with_p = scored.select(*keep, probabilities(margins).alias("_p"))
+    with_p = df.select(*keep, probabilities(*[F.col(f"`{name}`").cast("double") for name in model.feature_names]).alias("_p"))
     return with_p.select(
         *keep,
         F.posexplode("_p").alias("_i", "probability"),

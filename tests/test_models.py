@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flagwise.models.coupling import couple
+from flagwise.models.coupling import couple, pairwise_coupling
 from flagwise.models.kernels import nystrom, poly_monomials
 from flagwise.models.ovo import ModelNotFoundError, OneVsOneModel
 from flagwise.models.svm_fit import Problem, fit_cached, fit_problems, training_rows
@@ -153,3 +153,15 @@ def test_pair_fit_that_starts_from_a_sample_reaches_the_minimum_over_all_rows(sp
         assert 200 < data.pilot.count() < 400 and data.rows.count() == 3000
         sampled = fit_cached(data, [Problem(0, 1)], [FeatureMap("linear")], dim=2)
     assert np.isclose(sampled.objective[0], whole.objective[0], rtol=1e-4)
+
+
+def test_coupling_sends_features_and_not_margins_to_python(spark):
+    model = _model()
+    model.prob_a, model.prob_b = np.full(3, -1.5), np.zeros(3)
+    df = spark.range(1500).selectExpr("id as row_id", "double(id) / 1000 as a")
+    found = pairwise_coupling(model, df, ["row_id"])
+    assert "_m0" not in found._jdf.queryExecution().toString()
+    got = found.orderBy("row_id", "class").toPandas()
+    margins = df.toPandas()[["a"]].to_numpy() @ model.weights.T + model.intercept
+    want = couple(margins, np.array([0, 0, 1]), np.array([1, 2, 2]), model.prob_a, model.prob_b, 3)
+    assert np.allclose(got["probability"].to_numpy().reshape(-1, 3), want)
