@@ -1,8 +1,9 @@
 """Mini-batch gradient descent for the 8-8-4-1 dense regressor, sharded on Spark.
 
-Each epoch, rows are dealt to ``shards`` shards by a seeded hash that changes
-every epoch; every shard runs plain mini-batch gradient descent over its rows
-in hash order, starting from the current weights, and the driver averages the
+Rows are dealt to ``shards`` shards once, by a seeded hash, and kept there. Each
+epoch puts every shard's rows in a new seeded order, which moves no row between
+machines; every shard runs plain mini-batch gradient descent over its rows in
+that order, starting from the current weights, and the driver averages the
 shards' weights by row count (McMahan et al. 2017). Rows stream through a
 shard, so its size doesn't bound the data. The number of shards is a parameter
 and never follows from the number of rows: training is the same algorithm at
@@ -22,6 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +101,11 @@ def dealt(data: DataFrame, shards: int, seed: int, epoch: int, key: str) -> Data
     return tagged.repartitionById(shards, "_shard").sortWithinPartitions("_order", key)
 
 
+def reordered(placed: DataFrame, epoch: int, key: str) -> DataFrame:
+    """The rows of every shard in an order of their own for the epoch, without moving them to other shards."""
+    return placed.withColumn("_order", F.xxhash64(F.lit(epoch), F.col(key))).sortWithinPartitions("_order", key)
+
+
 def train_regressor(
     rows: DataFrame,
     features: Sequence[str],
@@ -117,7 +124,7 @@ def train_regressor(
     ``epoch``, ``train_mse`` (mean of the epoch's batch losses) and
     ``test_mse`` (over all test rows after the epoch).
     """
-    data = rows.select(key, split, *features, target).cache()
+    data = dealt(rows.select(key, split, *features, target), shards, seed, 0, key).persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(F.col(split) == "train")
     mu, sd, ym, ys = standardisation(train, features, target)
     params = init_params(seed)
@@ -155,7 +162,7 @@ def train_regressor(
                  "train_sse": [float(train_sse * ys * ys)], "w": [flat.tolist()]}
             )
 
-        got = dealt(data, shards, seed, epoch, key).mapInPandas(
+        got = reordered(data, epoch, key).mapInPandas(
             run, "n_train long, n_test long, test_sse double, train_sse double, w array<double>"
         ).collect()
         return got

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flagwise.models.lstm_train import init_lstm, loss_and_grads, train_lstm
-from flagwise.models.mlp_train import dealt, forward, init_params, sgd_step, to_original_units
+from flagwise.models.mlp_train import dealt, forward, init_params, reordered, sgd_step, to_original_units
 from flagwise.models.networks import lstm_forward, mlp_forward
 from flagwise.plans import networks
 
@@ -97,3 +97,12 @@ def test_lstm_learns_on_four_shards(spark, data_root):
     rows = rows.where(~F.exists(F.flatten("x"), F.isnan))
     _, history = train_lstm(rows, shards=4)
     assert history[-1]["test_accuracy"] >= 85 and history[-1]["test_loss"] < history[0]["test_loss"]
+
+
+def test_epochs_reorder_the_rows_of_a_shard_without_a_shuffle(spark):
+    placed = dealt(spark.range(400).withColumnRenamed("id", "row_id"), 4, 42, 0, "row_id").cache()
+    epochs = [reordered(placed, epoch, "row_id") for epoch in (1, 2)]
+    plan = epochs[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+    first, second = ([(r.part, r.row_id) for r in e.selectExpr("row_id", "spark_partition_id() as part").collect()] for e in epochs)
+    assert sorted(first) == sorted(second) and first != second
