@@ -5,11 +5,13 @@ vectors), the last step's top hidden state -> linear 16 -> ReLU -> linear K.
 Dropout (0.2 by default) is applied between LSTM layers and after the ReLU
 while training only. Backpropagation through time is written out in NumPy.
 
-As for the dense regressor, each epoch deals rows to a fixed number of
-shards by a seeded per-epoch hash; each shard runs mini-batch Adam from the
+As for the dense regressor, rows are dealt to a fixed number of shards once and
+reordered in them for every epoch; each shard runs mini-batch Adam from the
 current weights and moments on rows that stream through; the driver averages
-weights and moments by row count. A mini-batch is dealt to the shards, each
-stepping on its part of it, so an epoch has as many steps as with one shard.
+weights and moments by row count. Of a short table, a mini-batch is dealt to the
+shards, each stepping on its part of it, so that an epoch has as many steps as
+with one shard. Where every shard gets enough steps anyway, it steps on whole
+mini-batches of its own, so that the shards divide the work.
 The same pass first measures the incoming weights (without dropout) on the
 shard's train and test rows, so every epoch is one pass over the data. One
 shard is exactly sequential training.
@@ -21,15 +23,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagwise.models.mlp_train import dealt
-from flagwise.models.networks import lstm_forward
+from flagwise.models.mlp_train import dealt, reordered
+from flagwise.models.svm_fit import feature_matrix
 
 #: Shards that train side by side, whatever the number of rows.
 SHARDS = 4
+#: Steps of an epoch in each shard from which on a shard's steps take more rows, up to a whole mini-batch.
+ENOUGH_STEPS = 500
+#: Sequences that are scored at once.
+SCORED = 128
 
 
 def init_lstm(n_in: int, hidden: int, layers: int, dense: int, classes: int, seed: int) -> dict[str, np.ndarray]:
@@ -51,108 +58,110 @@ def init_lstm(n_in: int, hidden: int, layers: int, dense: int, classes: int, see
     return p
 
 
-def _sig(z):
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
+def _tanh(z: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The hyperbolic tangent by way of ``exp``, which NumPy computes several times faster."""
+    with np.errstate(over="ignore"):
+        out = np.exp(np.multiply(z, -2, out=out), out=out)
+    out += 1
+    np.divide(2, out, out=out)
+    out -= 1
+    return out
 
 
-def loss_and_grads(p, x, y, rng=None, dropout: float = 0.0):
-    """Mean cross-entropy of a batch and the gradient of every tensor."""
+def _forward(p, x, rng=None, dropout: float = 0.0):
+    """Logits of a batch in the precision of ``x``, and what their gradient needs."""
     n, steps, _ = x.shape
-    layers = 0
-    while f"lstm.weight_ih_l{layers}" in p:
-        layers += 1
+    kind = x.dtype
+    layers = sum(name.startswith("lstm.weight_ih_l") for name in p)
+
+    def kept(shape):
+        return (rng.random(shape, dtype=np.float32) >= dropout).astype(kind) / kind.type(1.0 - dropout)
+
+    drops = dropout > 0 and rng is not None
     caches = []
-    seq = x
-    masks = []
+    seq = np.ascontiguousarray(x.transpose(1, 0, 2))  # steps come first
     for layer in range(layers):
         w_ih, w_hh = p[f"lstm.weight_ih_l{layer}"], p[f"lstm.weight_hh_l{layer}"]
-        b = p[f"lstm.bias_ih_l{layer}"] + p[f"lstm.bias_hh_l{layer}"]
         hd = w_hh.shape[1]
-        if layer > 0 and dropout > 0 and rng is not None:
-            mask = (rng.random(seq.shape) >= dropout) / (1.0 - dropout)
+        mask = kept(seq.shape) if layer > 0 and drops else None
+        if mask is not None:
             seq = seq * mask
-        else:
-            mask = None
-        masks.append(mask)
-        h = np.zeros((n, hd))
-        c = np.zeros((n, hd))
-        hs, cs, gates = [h], [c], []
-        pre = seq @ w_ih.T + b
+        # sigmoid(z) is tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates.
+        half = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], dtype=kind), hd)
+        acts = (seq.reshape(steps * n, -1) @ w_ih.T + (p[f"lstm.bias_ih_l{layer}"] + p[f"lstm.bias_hh_l{layer}"])).reshape(steps, n, 4 * hd)
+        hs, cs = np.zeros((steps + 1, n, hd), dtype=kind), np.zeros((steps + 1, n, hd), dtype=kind)
+        tcs = np.empty((steps, n, hd), dtype=kind)
         for t in range(steps):
-            z = pre[:, t] + h @ w_hh.T
-            i, f, g, o = _sig(z[:, :hd]), _sig(z[:, hd : 2 * hd]), np.tanh(z[:, 2 * hd : 3 * hd]), _sig(z[:, 3 * hd :])
-            c = f * c + i * g
-            h = o * np.tanh(c)
-            hs.append(h)
-            cs.append(c)
-            gates.append((i, f, g, o))
-        caches.append((seq, hs, cs, gates))
-        seq = np.stack(hs[1:], axis=1)
-    last = seq[:, -1]
+            a = acts[t]
+            a += hs[t] @ w_hh.T
+            a *= half
+            _tanh(a, out=a)
+            a *= half
+            a += 1 - half
+            cs[t + 1] = a[:, hd : 2 * hd] * cs[t] + a[:, :hd] * a[:, 2 * hd : 3 * hd]
+            _tanh(cs[t + 1], out=tcs[t])
+            np.multiply(a[:, 3 * hd :], tcs[t], out=hs[t + 1])
+        caches.append((seq, mask, acts, hs, cs, tcs))
+        seq = hs[1:]
+    last = seq[-1]
     u1 = last @ p["fc1.weight"].T + p["fc1.bias"]
-    a1 = np.maximum(u1, 0.0)
-    if dropout > 0 and rng is not None:
-        m1 = (rng.random(a1.shape) >= dropout) / (1.0 - dropout)
-    else:
-        m1 = np.ones_like(a1)
-    a1d = a1 * m1
-    logits = a1d @ p["fc2.weight"].T + p["fc2.bias"]
+    m1 = kept(u1.shape) if drops else np.ones_like(u1)
+    a1d = np.maximum(u1, 0) * m1
+    return a1d @ p["fc2.weight"].T + p["fc2.bias"], (caches, last, u1, m1, a1d)
+
+
+def loss_and_grads(p, x, y, rng=None, dropout: float = 0.0):
+    """Mean cross-entropy of a batch and the gradient of every tensor, in the precision of ``x``."""
+    logits, (caches, last, u1, m1, a1d) = _forward(p, x, rng, dropout)
+    n, steps, _ = x.shape
+    kind = x.dtype
     mx = logits.max(1, keepdims=True)
     ex = np.exp(logits - mx)
-    sm = ex / ex.sum(1, keepdims=True)
-    loss = float((np.log(ex.sum(1)) + mx[:, 0] - logits[np.arange(n), y]).mean())
-    g = {k: np.zeros_like(v) for k, v in p.items()}
-    dlog = sm.copy()
-    dlog[np.arange(n), y] -= 1.0
+    total = ex.sum(1, keepdims=True)
+    loss = float((np.log(total[:, 0]) + mx[:, 0] - logits[np.arange(n), y]).mean())
+    dlog = ex / total
+    dlog[np.arange(n), y] -= 1
     dlog /= n
-    g["fc2.weight"] = dlog.T @ a1d
-    g["fc2.bias"] = dlog.sum(0)
     du1 = (dlog @ p["fc2.weight"]) * m1 * (u1 > 0)
-    g["fc1.weight"] = du1.T @ last
-    g["fc1.bias"] = du1.sum(0)
-    dseq = np.zeros((n, steps, last.shape[1]))
-    dseq[:, -1] = du1 @ p["fc1.weight"]
-    for layer in reversed(range(layers)):
-        seq_in, hs, cs, gates = caches[layer]
+    g = {"fc2.weight": dlog.T @ a1d, "fc2.bias": dlog.sum(0), "fc1.weight": du1.T @ last, "fc1.bias": du1.sum(0)}
+    dseq = np.zeros((steps, *last.shape), dtype=kind)
+    dseq[-1] = du1 @ p["fc1.weight"]
+    for layer in reversed(range(len(caches))):
+        seq_in, mask, acts, hs, cs, tcs = caches[layer]
         w_ih, w_hh = p[f"lstm.weight_ih_l{layer}"], p[f"lstm.weight_hh_l{layer}"]
         hd = w_hh.shape[1]
-        dh_rec = np.zeros((n, hd))
-        dc_rec = np.zeros((n, hd))
-        dx = np.zeros_like(seq_in)
+        dz = acts * (1 - acts)
+        dz[:, :, 2 * hd : 3 * hd] = 1 - acts[:, :, 2 * hd : 3 * hd] ** 2
+        through = acts[:, :, 3 * hd :] * (1 - tcs * tcs)
+        dh_rec = dc_rec = np.zeros((n, hd), dtype=kind)
         for t in reversed(range(steps)):
-            i, f, gg, o = gates[t]
-            c, c_prev, h_prev = cs[t + 1], cs[t], hs[t]
-            dh = dseq[:, t] + dh_rec
-            tc = np.tanh(c)
-            do = dh * tc
-            dc = dc_rec + dh * o * (1.0 - tc * tc)
-            di, dg, df = dc * gg, dc * i, dc * c_prev
-            dc_rec = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - gg * gg), do * o * (1 - o)], axis=1)
-            g[f"lstm.weight_ih_l{layer}"] += dz.T @ seq_in[:, t]
-            g[f"lstm.weight_hh_l{layer}"] += dz.T @ h_prev
-            db = dz.sum(0)
-            g[f"lstm.bias_ih_l{layer}"] += db
-            g[f"lstm.bias_hh_l{layer}"] += db
-            dx[:, t] = dz @ w_ih
-            dh_rec = dz @ w_hh
-        if masks[layer] is not None:
-            dx = dx * masks[layer]
-        dseq = dx
+            a, d = acts[t], dz[t]
+            dh = dseq[t] + dh_rec
+            dc = dc_rec + dh * through[t]
+            d[:, :hd] *= dc * a[:, 2 * hd : 3 * hd]
+            d[:, hd : 2 * hd] *= dc * cs[t]
+            d[:, 2 * hd : 3 * hd] *= dc * a[:, :hd]
+            d[:, 3 * hd :] *= dh * tcs[t]
+            dc_rec = dc * a[:, hd : 2 * hd]
+            dh_rec = d @ w_hh
+        flat = dz.reshape(steps * n, -1)
+        g[f"lstm.weight_ih_l{layer}"] = flat.T @ seq_in.reshape(steps * n, -1)
+        g[f"lstm.weight_hh_l{layer}"] = flat.T @ hs[:-1].reshape(steps * n, -1)
+        g[f"lstm.bias_ih_l{layer}"] = g[f"lstm.bias_hh_l{layer}"] = flat.sum(0)
+        if layer:
+            dseq = (flat @ w_ih).reshape(steps, n, -1)
+            if mask is not None:
+                dseq *= mask
     return loss, g
 
 
 def adam_step(p, g, m, v, t, rate=1e-3, b1=0.9, b2=0.999, eps=1e-8):
-    for k in p:
-        m[k] = b1 * m[k] + (1 - b1) * g[k]
-        v[k] = b2 * v[k] + (1 - b2) * g[k] * g[k]
-        mh = m[k] / (1 - b1**t)
-        vh = v[k] / (1 - b2**t)
-        p[k] = p[k] - rate * mh / (np.sqrt(vh) + eps)
-
-
-def _stack_x(col: pd.Series) -> np.ndarray:
-    return np.stack([np.stack([np.asarray(s, dtype=np.float64) for s in seq]) for seq in col.to_numpy()])
+    """Move the vectors of all weights and of both moments by one gradient, in place."""
+    m *= b1
+    m += (1 - b1) * g
+    v *= b2
+    v += (1 - b2) * g * g
+    p -= (rate / (1 - b1**t)) * m / (np.sqrt(v / (1 - b2**t)) + eps)
 
 
 def train_lstm(
@@ -170,66 +179,58 @@ def train_lstm(
 ):
     """Train on ``split == 'train'`` rows (``x``, ``y`` in 0..K-1); returns (params, history).
 
-    ``batch`` rows make one step over all shards together.
+    ``batch`` rows make one step: over all shards together, or in each shard of a large table.
     """
-    share = max(1, batch // shards)
-    data = rows.select(key, "split", "x", "y").cache()
-    first = data.select(F.size(F.element_at("x", 1)).alias("f")).first()
-    classes = int(data.agg(F.max("y")).first()[0]) + 1
-    params = init_lstm(int(first["f"]), hidden, layers, dense, classes, seed)
-    m = {k: np.zeros_like(v) for k, v in params.items()}
-    v = {k: np.zeros_like(x) for k, x in params.items()}
-    names = sorted(params)
-    shapes = {k: params[k].shape for k in names}
-    step_count = 0
-    history = []
+    first = rows.select(F.size("x"), F.size(F.element_at("x", 1))).first()
+    shape = (-1, first[0], first[1])
+    data = dealt(rows.select(key, "split", F.flatten("x").alias("x"), "y"), shards, seed, 0, key).persist(StorageLevel.MEMORY_AND_DISK)
+    top, n_train = data.agg(F.max("y"), F.count_if(F.col("split") == "train")).first()
+    share = min(batch, max(1, batch // shards, n_train // (shards * ENOUGH_STEPS)))
+    start = init_lstm(shape[2], hidden, layers, dense, int(top) + 1, seed)
+    names = sorted(start)
+    ends = np.cumsum([start[k].size for k in names])
 
-    def flat(d):
-        return np.concatenate([d[k].ravel() for k in names])
-
-    def unflat(a):
-        out, i = {}, 0
-        for k in names:
-            size = int(np.prod(shapes[k]))
-            out[k] = np.asarray(a[i : i + size]).reshape(shapes[k])
-            i += size
-        return out
+    def tensors(flat):
+        return {k: part.reshape(start[k].shape) for k, part in zip(names, np.split(flat, ends[:-1]), strict=True)}
 
+    params = np.concatenate([start[k].ravel() for k in names])
+    m, v = np.zeros_like(params), np.zeros_like(params)
+    step_count = 0
+    history = []
     pending = None
     for epoch in range(1, epochs + 2):
         cur_p, cur_m, cur_v, t0 = params, m, v, step_count
         do_train = epoch <= epochs
 
-        def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            p = {k: a.copy() for k, a in cur_p.items()}
-            mm = {k: a.copy() for k, a in cur_m.items()}
-            vv = {k: a.copy() for k, a in cur_v.items()}
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            p, mm, vv = (a.astype(np.float32) for a in (cur_p, cur_m, cur_v))
+            incoming, moving = tensors(p.copy()), tensors(p)
             stats = {name: np.zeros(3) for name in ("train", "test")}
             t, rng, xt, yt = t0, None, None, None
 
             def steps(full):
                 for s in range(0, full, share):
-                    _, grads = loss_and_grads(p, xt[s : s + share], yt[s : s + share], rng, dropout)
-                    adam_step(p, grads, mm, vv, t + s // share + 1, rate)
+                    _, grads = loss_and_grads(moving, xt[s : s + share], yt[s : s + share], rng, dropout)
+                    adam_step(p, np.concatenate([grads[k].ravel() for k in names]), mm, vv, t + s // share + 1, rate)
                 return t + -(-full // share)
 
-            for pdf in parts:
-                if pdf.empty:
+            for part in batches:
+                if not part.num_rows:
                     continue
-                x = _stack_x(pdf["x"])
-                y = pdf["y"].to_numpy().astype(np.int64)
-                split = pdf["split"].to_numpy()
-                logits = lstm_forward(cur_p, x)
+                x = feature_matrix(part, kind=np.float32).reshape(shape)
+                y = part.column("y").to_numpy().astype(np.int64)
+                split = np.array(part.column("split").to_pylist())
+                logits = np.concatenate([_forward(incoming, x[s : s + SCORED])[0] for s in range(0, len(x), SCORED)])
                 mx = logits.max(1)
                 lse = np.log(np.exp(logits - mx[:, None]).sum(1)) + mx
                 row_loss = lse - logits[np.arange(len(y)), y]
                 hit = np.argmax(logits, 1) == y
                 for name, sums in stats.items():
                     sel = split == name
-                    sums += row_loss[sel].sum(), hit[sel].sum(), sel.sum()
+                    sums += row_loss[sel].sum(dtype=float), hit[sel].sum(), sel.sum()
                 if do_train:
                     if rng is None:
-                        rng, xt, yt = np.random.default_rng([seed, epoch, int(pdf["_shard"].iloc[0])]), x[:0], y[:0]
+                        rng, xt, yt = np.random.default_rng([seed, epoch, part.column("_shard")[0].as_py()]), x[:0], y[:0]
                     tr = split == "train"
                     xt, yt = np.concatenate([xt, x[tr]]), np.concatenate([yt, y[tr]])
                     full = len(yt) - len(yt) % share
@@ -238,16 +239,11 @@ def train_lstm(
                     xt, yt = xt[full:], yt[full:]
             if yt is not None and len(yt):
                 t = steps(len(yt))
-            yield pd.DataFrame(
-                {
-                    "n": [int(stats["train"][2])], "steps": [t - t0],
-                    "tr_loss": [stats["train"][0]], "tr_hit": [stats["train"][1]],
-                    "te_loss": [stats["test"][0]], "te_hit": [stats["test"][1]], "te_n": [int(stats["test"][2])],
-                    "p": [flat(p).tolist()], "m": [flat(mm).tolist()], "v": [flat(vv).tolist()],
-                }
-            )
+            (tr_loss, tr_hit, n), (te_loss, te_hit, te_n) = stats["train"], stats["test"]
+            found = {"n": int(n), "steps": t - t0, "tr_loss": tr_loss, "tr_hit": tr_hit, "te_loss": te_loss, "te_hit": te_hit, "te_n": int(te_n)}
+            yield pa.RecordBatch.from_pylist([found | {k: a.astype(float).tolist() for k, a in (("p", p), ("m", mm), ("v", vv))}])
 
-        got = dealt(data, shards, seed, epoch, key).mapInPandas(
+        got = reordered(data, epoch, key).mapInArrow(
             run,
             "n long, steps long, tr_loss double, tr_hit double, te_loss double, te_hit double, te_n long, "
             "p array<double>, m array<double>, v array<double>",
@@ -268,10 +264,8 @@ def train_lstm(
             break
         w = np.array([r["n"] for r in got], dtype=float)
         w = w / max(w.sum(), 1.0)
-        params = unflat(sum(np.asarray(r["p"]) * wi for r, wi in zip(got, w)))
-        m = unflat(sum(np.asarray(r["m"]) * wi for r, wi in zip(got, w)))
-        v = unflat(sum(np.asarray(r["v"]) * wi for r, wi in zip(got, w)))
+        params, m, v = (sum(np.asarray(r[k]) * wi for r, wi in zip(got, w)) for k in "pmv")
         step_count += max(r["steps"] for r in got)
         pending = epoch
     data.unpersist()
-    return params, history
+    return tensors(params), history

@@ -106,3 +106,10 @@ def test_epochs_reorder_the_rows_of_a_shard_without_a_shuffle(spark):
     assert "Exchange" not in plan.split("InMemoryTableScan")[0]
     first, second = ([(r.part, r.row_id) for r in e.selectExpr("row_id", "spark_partition_id() as part").collect()] for e in epochs)
     assert sorted(first) == sorted(second) and first != second
+
+
+def test_single_precision_is_kept_through_a_training_step():
+    p = {k: v.astype(np.float32) for k, v in init_lstm(3, 5, 2, 4, 3, seed=0).items()}
+    x = np.random.default_rng(1).random((6, 4, 3), dtype=np.float32)
+    _, grads = loss_and_grads(p, x, np.zeros(6, dtype=int), np.random.default_rng(2), 0.2)
+    assert {g.dtype for g in grads.values()} == {np.dtype(np.float32)}
