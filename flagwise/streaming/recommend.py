@@ -9,7 +9,8 @@ were received on the same dates.
 Every micro-batch writes its recommendations, its rejections and its handled ids to
 ``batch_id=<n>`` folders of its own, with overwrite, and never looks at the ids it wrote
 itself. A batch replayed after a failure at any point so replaces its own output, and
-neither loses nor doubles a row.
+neither loses nor doubles a row. The ids lie in a few files sorted by date, so that a
+lookup skips most of them, and their number doesn't grow with the dates of a batch.
 """
 
 from __future__ import annotations
@@ -64,6 +65,10 @@ def start_recommend_stream(
 
 def write_requests(model: OneVsOneModel, batch: DataFrame, batch_id: int, sink_dir: str) -> None:
     """Answer or reject the requests of one micro-batch that no earlier batch has handled."""
+    # Streams run without adaptive execution, which makes every small output one file for each shuffle
+    # partition. Plans that read the kept micro-batch can use it.
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     received_on = F.to_date("received_at")
     dates = [r[0] for r in batch.select(received_on).distinct().collect()]
     handled = (
@@ -71,17 +76,16 @@ def write_requests(model: OneVsOneModel, batch: DataFrame, batch_id: int, sink_d
         .parquet(os.path.join(sink_dir, "handled"))
         .where(F.col("received_on").isin(dates) & (F.col("batch_id") != batch_id))
     )
-    # All outputs read the micro-batch; keep it for the later writes.
-    new = batch.dropDuplicates(["request_id"]).join(handled, "request_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    new = batch.dropDuplicates(["request_id"]).join(handled, "request_id", "left_anti")
     try:
         recs, rejected = recommend_requests(model, new)
         folder = f"batch_id={batch_id}"
         recs.select(*RECOMMENDATION_COLUMNS).write.mode("overwrite").parquet(os.path.join(sink_dir, "recommendations", folder))
         rejected.write.mode("overwrite").parquet(os.path.join(sink_dir, "rejected", folder))
         ids = new.select("request_id", received_on.alias("received_on"))
-        ids.write.mode("overwrite").partitionBy("received_on").parquet(os.path.join(sink_dir, "handled", folder))
+        ids.repartitionByRange("received_on").sortWithinPartitions("received_on").write.mode("overwrite").parquet(os.path.join(sink_dir, "handled", folder))
     finally:
-        new.unpersist()
+        batch.unpersist()
 
 
 def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -44,3 +44,11 @@ def test_replay_of_a_half_written_batch(spark, model, tmp_path):
         write_requests(model, second, 1, sink)
     assert sorted(r.request_id for r in read_sink(spark, sink).collect()) == [1, 2]
     assert spark.read.parquet(os.path.join(sink, "rejected")).count() == 1
+
+
+def test_a_batch_of_many_dates_leaves_few_files(spark, model, tmp_path):
+    source, sink = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame([request(day, 24 * day) for day in range(40)], REQUEST_SCHEMA).coalesce(1).write.parquet(source)
+    start_recommend_stream(spark, model, source, sink, str(tmp_path / "state")).awaitTermination()
+    assert read_sink(spark, sink).count() == 40
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) <= 6
