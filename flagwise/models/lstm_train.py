@@ -5,13 +5,14 @@ vectors), the last step's top hidden state -> linear 16 -> ReLU -> linear K.
 Dropout (0.2 by default) is applied between LSTM layers and after the ReLU
 while training only. Backpropagation through time is written out in NumPy.
 
-As for the dense regressor, rows are dealt to a fixed number of shards once and
-reordered in them for every epoch; each shard runs mini-batch Adam from the
-current weights and moments on rows that stream through; the driver averages
-weights and moments by row count. Of a short table, a mini-batch is dealt to the
+As for the dense regressor, rows are dealt to shards once and reordered in them
+for every epoch; each shard runs mini-batch Adam from the current weights and
+moments on rows that stream through; weights and moments are then averaged by row
+count, summed on the executors. Of a short table, a mini-batch is dealt to the
 shards, each stepping on its part of it, so that an epoch has as many steps as
 with one shard. Where every shard gets enough steps anyway, it steps on whole
-mini-batches of its own, so that the shards divide the work.
+mini-batches of its own, so that the shards divide the work; the longer the table,
+the more shards there are, so that none of them takes longer.
 The same pass first measures the incoming weights (without dropout) on the
 shard's train and test rows, so every epoch is one pass over the data. One
 shard is exactly sequential training.
@@ -29,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagwise.models.mlp_train import dealt, reordered
-from flagwise.models.svm_fit import feature_matrix
+from flagwise.models.svm_fit import feature_matrix, partial_sums, run_pass
 
-#: Shards that train side by side, whatever the number of rows.
+#: Shards that train side by side; large tables have one for every ``ENOUGH_STEPS`` whole mini-batches.
 SHARDS = 4
 #: Steps of an epoch in each shard from which on a shard's steps take more rows, up to a whole mini-batch.
 ENOUGH_STEPS = 500
@@ -180,11 +181,15 @@ def train_lstm(
     """Train on ``split == 'train'`` rows (``x``, ``y`` in 0..K-1); returns (params, history).
 
     ``batch`` rows make one step: over all shards together, or in each shard of a large table.
+    There are ``shards`` shards, and more where each of them still gets ``ENOUGH_STEPS`` whole batches.
     """
     first = rows.select(F.size("x"), F.size(F.element_at("x", 1))).first()
     shape = (-1, first[0], first[1])
+    training = F.count_if(F.col("split") == "train")
+    top, n_train = rows.agg(F.max("y"), training).first()
+    shards = max(shards, n_train // (batch * ENOUGH_STEPS)) if shards > 1 else 1
     data = dealt(rows.select(key, "split", F.flatten("x").alias("x"), "y"), shards, seed, 0, key).persist(StorageLevel.MEMORY_AND_DISK)
-    top, n_train = data.agg(F.max("y"), F.count_if(F.col("split") == "train")).first()
+    largest = data.groupBy("_shard").agg(training.alias("n")).agg(F.max("n")).first()[0]
     share = min(batch, max(1, batch // shards, n_train // (shards * ENOUGH_STEPS)))
     start = init_lstm(shape[2], hidden, layers, dense, int(top) + 1, seed)
     names = sorted(start)
@@ -239,33 +244,25 @@ def train_lstm(
                     xt, yt = xt[full:], yt[full:]
             if yt is not None and len(yt):
                 t = steps(len(yt))
-            (tr_loss, tr_hit, n), (te_loss, te_hit, te_n) = stats["train"], stats["test"]
-            found = {"n": int(n), "steps": t - t0, "tr_loss": tr_loss, "tr_hit": tr_hit, "te_loss": te_loss, "te_hit": te_hit, "te_n": int(te_n)}
-            yield pa.RecordBatch.from_pylist([found | {k: a.astype(float).tolist() for k, a in (("p", p), ("m", mm), ("v", vv))}])
+            n = stats["train"][2]
+            yield partial_sums(np.concatenate([*stats.values(), *(n * a.astype(float) for a in (p, mm, vv))]))
 
-        got = reordered(data, epoch, key).mapInArrow(
-            run,
-            "n long, steps long, tr_loss double, tr_hit double, te_loss double, te_hit double, te_n long, "
-            "p array<double>, m array<double>, v array<double>",
-        ).collect()
-        n_tr = sum(r["n"] for r in got)
-        n_te = sum(r["te_n"] for r in got)
+        got = run_pass(reordered(data, epoch, key), run, 6 + 3 * len(params))
+        tr_loss, tr_hit, n_tr, te_loss, te_hit, n_te = got[:6]
         if pending is not None:
             history.append(
                 {
                     "epoch": pending,
-                    "train_loss": sum(r["tr_loss"] for r in got) / max(n_tr, 1),
-                    "train_accuracy": 100.0 * sum(r["tr_hit"] for r in got) / max(n_tr, 1),
-                    "test_loss": sum(r["te_loss"] for r in got) / max(n_te, 1),
-                    "test_accuracy": 100.0 * sum(r["te_hit"] for r in got) / max(n_te, 1),
+                    "train_loss": float(tr_loss / max(n_tr, 1)),
+                    "train_accuracy": float(100.0 * tr_hit / max(n_tr, 1)),
+                    "test_loss": float(te_loss / max(n_te, 1)),
+                    "test_accuracy": float(100.0 * te_hit / max(n_te, 1)),
                 }
             )
         if not do_train:
             break
-        w = np.array([r["n"] for r in got], dtype=float)
-        w = w / max(w.sum(), 1.0)
-        params, m, v = (sum(np.asarray(r[k]) * wi for r, wi in zip(got, w)) for k in "pmv")
-        step_count += max(r["steps"] for r in got)
+        params, m, v = np.split(got[6:] / max(n_tr, 1), 3)
+        step_count += -(-largest // share)
         pending = epoch
     data.unpersist()
     return tensors(params), history

@@ -7,6 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from flagwise.models import lstm_train
 from flagwise.models.lstm_train import init_lstm, loss_and_grads, train_lstm
 from flagwise.models.mlp_train import dealt, forward, init_params, reordered, sgd_step, to_original_units
 from flagwise.models.networks import lstm_forward, mlp_forward
@@ -113,3 +114,14 @@ def test_single_precision_is_kept_through_a_training_step():
     x = np.random.default_rng(1).random((6, 4, 3), dtype=np.float32)
     _, grads = loss_and_grads(p, x, np.zeros(6, dtype=int), np.random.default_rng(2), 0.2)
     assert {g.dtype for g in grads.values()} == {np.dtype(np.float32)}
+
+
+def test_longer_tables_have_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(lstm_train, "ENOUGH_STEPS", 2)
+    dealt_to = []
+    monkeypatch.setattr(lstm_train, "dealt", lambda data, shards, *rest: dealt_to.append(shards) or dealt(data, shards, *rest))
+    for rows in (40, 80):
+        made = spark.range(rows).selectExpr("id as sample_id", "'train' as split", "array(array(double(id % 2))) as x", "id % 2 as y")
+        _, history = train_lstm(made, epochs=1, batch=4, hidden=4, dense=3, shards=2)
+        assert len(history) == 1 and np.isfinite(history[0]["train_loss"])
+    assert dealt_to == [5, 10]
