@@ -149,7 +149,6 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Connected components of ``links`` (``a``, ``b``): each node but the smallest of its component, with that one as ``root``."""
     links = scratch.save(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct(), "links")
-    state = None
     while True:
         both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
@@ -165,10 +164,15 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         scratch.drop(large)
         scratch.drop(links)
         links = small
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == state:
+        if _all_stars(links):
             return links
-        state = now
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node has one root, and no root has one itself: then each component is known."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("node").alias("at"), F.lit(1).alias("up")), F.struct(F.col("root").alias("at"), F.lit(0).alias("up")))).alias("end"))
+    roots = ends.groupBy("end.at").agg(F.sum("end.up").alias("n"), F.min("end.up").alias("least"))
+    return roots.where((F.col("n") > 1) | ((F.col("n") == 1) & (F.col("least") == 0))).limit(1).count() == 0
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     across = scratch.save(_across_components(unsettled, texts, scratch).join(tried, ["a", "b"], "left_anti"), "pairs")
     more = scratch.save(_verify(across, nodes, texts, scratch), "links")
     if more.limit(1).count():
-        found = components(links.unionByName(more), scratch)
+        found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more), scratch)
 
     rooted = nodes.join(found, "node", "left").select(*same, "doc_id", F.coalesce("root", "node").alias("root"))
     rooted = scratch.save(rooted, "roots")

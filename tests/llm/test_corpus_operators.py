@@ -117,6 +117,22 @@ def test_components_of_a_long_chain(spark):
     assert {r.root for r in found} == {0} and len(found) == 100
 
 
+def test_components_that_are_stars_take_one_round(spark):
+    from flagwise.llm.scratch import Scratch
+
+    saved = []
+
+    class Counted(Scratch):
+        def save(self, df, name):
+            saved.append(name)
+            return super().save(df, name)
+
+    links = spark.createDataFrame([(1, n) for n in range(2, 30)] + [(50, 51)], "a long, b long")
+    found = {r.node: r.root for r in near_dedup.components(links, Counted(spark, "stars")).collect()}
+    assert found == {n: 1 for n in range(2, 30)} | {51: 50}
+    assert saved == ["links", "large-star", "small-star"]
+
+
 def test_words_are_hashed_alike_in_parts(monkeypatch):
     text = " ".join(f"w{i % 50}" for i in range(500)).encode()
     whole = near_dedup.word_hashes(text)
